@@ -82,8 +82,23 @@ def classification_report(counts: DataFrame, groups: list[str]) -> DataFrame:
     return per.select(*groups, F.inline(F.array(F.col("c0"), F.col("c1"), avg)))
 
 
+ALL = "_all"
+
+
+def _grouped(df: DataFrame, groups: list[str]) -> tuple[DataFrame, list[str]]:
+    """Ungrouped metrics use one constant group, dropped from the results."""
+    if groups:
+        return df, groups
+    return (df if ALL in df.columns else df.withColumn(ALL, F.lit(0))), [ALL]
+
+
+def _ungroup(df: DataFrame) -> DataFrame:
+    return df.drop(ALL) if ALL in df.columns else df
+
+
 def score_counts(df: DataFrame, groups: list[str], score: str = "score", y_true: str = "y_true") -> DataFrame:
     """``groups.., score, pos, neg``: rows per distinct score (ties move together)."""
+    df, groups = _grouped(df, groups)
     t = F.col(y_true)
     rows = df.filter(t.isNotNull() & F.col(score).isNotNull())
     return rows.groupBy(*groups, F.col(score).cast("double").alias("score")).agg(
@@ -94,6 +109,7 @@ def score_counts(df: DataFrame, groups: list[str], score: str = "score", y_true:
 def cumulative_counts(df: DataFrame, groups: list[str], score: str = "score", y_true: str = "y_true",
                       n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per group and distinct score t: rows scoring >= t by class, and the class totals P, N."""
+    df, groups = _grouped(df, groups)
     sc = score_counts(df, groups, score, y_true)
     cum = running_totals(sc, groups, "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
     totals = sc.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -102,6 +118,7 @@ def cumulative_counts(df: DataFrame, groups: list[str], score: str = "score", y_
 
 def roc_points(cum: DataFrame, groups: list[str]) -> DataFrame:
     """One ROC point per distinct threshold plus the (0, 0) start with a NULL threshold."""
+    cum, groups = _grouped(cum, groups)
     fpr = F.when(F.col("N") > 0, F.col("cum_neg") / F.col("N"))
     tpr = F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P"))
     pts = cum.select(*groups, F.col("score").alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr"))
@@ -109,22 +126,24 @@ def roc_points(cum: DataFrame, groups: list[str]) -> DataFrame:
         *groups, F.lit(None).cast("double").alias("threshold"),
         F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"),
     )
-    return pts.unionByName(start)
+    return _ungroup(pts.unionByName(start))
 
 
 def pr_points(cum: DataFrame, groups: list[str]) -> DataFrame:
     """One precision-recall point per distinct threshold plus the (recall 0, precision 1) end."""
+    cum, groups = _grouped(cum, groups)
     prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     rec = F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P"))
     pts = cum.select(*groups, F.col("score").alias("threshold"), prec.alias("precision"), rec.alias("recall"))
     end = cum.select(*groups).distinct().select(
         *groups, F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")
     )
-    return pts.unionByName(end)
+    return _ungroup(pts.unionByName(end))
 
 
 def auc_from_cumulative(cum: DataFrame, groups: list[str]) -> DataFrame:
     """``groups.., n_pos, n_neg, auc``: P(score of a positive > score of a negative), ties half."""
+    cum, groups = _grouped(cum, groups)
     # Negatives strictly below t = N - (negatives scoring >= t).
     below = F.col("N") - F.col("cum_neg")
     part = F.col("pos") * (below + 0.5 * F.col("neg"))
@@ -132,8 +151,8 @@ def auc_from_cumulative(cum: DataFrame, groups: list[str]) -> DataFrame:
         F.first("P").alias("n_pos"), F.first("N").alias("n_neg"), F.sum(part).alias("_s")
     )
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_s") / (F.col("n_pos") * F.col("n_neg")))
-    return agg.select(*groups, F.col("n_pos").cast("bigint").alias("n_pos"),
-                      F.col("n_neg").cast("bigint").alias("n_neg"), auc.alias("auc"))
+    return _ungroup(agg.select(*groups, F.col("n_pos").cast("bigint").alias("n_pos"),
+                               F.col("n_neg").cast("bigint").alias("n_neg"), auc.alias("auc")))
 
 
 def auc_from_classes(counts: DataFrame, groups: list[str]) -> DataFrame:
@@ -159,6 +178,7 @@ def approx_auc(df: DataFrame, groups: list[str], score: str = "score", y_true: s
     half the largest open bin's share of negatives. The cost is two aggregations
     with partial aggregation; no per-score table is built.
     """
+    df, groups = _grouped(df, groups)
     t = F.col(y_true)
     rows = df.filter(t.isNotNull() & F.col(score).isNotNull()).select(
         *groups, F.col(score).cast("double").alias("_s"), t.alias("_t")
