@@ -181,3 +181,45 @@ def build_modeling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def modeling_rules(spark: SparkSession, data_dir: str) -> RuleSet:
     _, rules = ensure_modeling_dataset(spark, data_dir)
     return RuleSet.load(spark, rules)
+
+
+def training_checks(train: DataFrame, targets: DataFrame, rs: RuleSet, skip: tuple[str, ...] = ("legacy_score",)) -> DataFrame:
+    """``check_name, n_failing, passed`` for the training table, in one pass plus two key joins."""
+    rc = _roles(rs)
+    scalar = [c for c in train.columns if c != "enc" and c not in skip]
+    types = dict(column_types(train))
+
+    def missing(c: str) -> Column:
+        col = F.col(c)
+        return col.isNull() | F.isnan(col) if types[c] in ("double", "float") else col.isNull()
+
+    null_cell = F.lit(False)
+    for c in scalar:
+        null_cell = null_cell | missing(c)
+    null_cell = null_cell | F.col("enc").isNull() | F.exists(F.map_values("enc"), lambda v: v.isNull())
+    binary_cols = [c for c in rc["flag_default_false"] + rc["flag_default_null"] if c in types]
+    binary_cols += [f"flg_{c}" for c in rc["flag_yn"]] + ["churned"]
+    non_binary = F.exists(F.map_values("enc"), lambda v: ~v.isin(0, 1))
+    for c in binary_cols:
+        non_binary = non_binary | ~F.coalesce(F.col(c).isin(0, 1), F.lit(False))
+    per_key = train.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    keys = targets.select(KEY).distinct().withColumn("_t", F.lit(True))
+    j = train.join(per_key, KEY, "left").join(keys, KEY, "left")
+    agg = j.agg(
+        F.count_if(null_cell).alias("null_cell"),
+        F.count_if(non_binary).alias("non_binary"),
+        F.count_if(F.col("_n") > 1).alias("repeated_key"),
+        F.count_if(F.col("_t").isNull()).alias("no_target"),
+    )
+    names = ["null_cell", "non_binary", "repeated_key", "no_target"]
+    cells = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_failing")) for n in names])
+    return agg.select(F.inline(cells)).withColumn("passed", F.col("n_failing") == 0)
+
+
+def check_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the training table and write the results next to it."""
+    training, rules = ensure_modeling_dataset(spark, data_dir)
+    checks = training_checks(spark.read.parquet(training), read_table(spark, data_dir, TARGETS), RuleSet.load(spark, rules))
+    path = modeling_paths(spark, data_dir)["checks"]
+    checks.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema("check_name string, n_failing bigint, passed boolean").json(path)
