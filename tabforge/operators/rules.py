@@ -222,25 +222,27 @@ def _fill_expr(c: str, typ: str, rs: RuleSet) -> Column:
     return col
 
 
-def _indicator(col: Column, typ: str, value: str | None) -> Column:
-    if value is None:
-        return col.isNull().cast("int")
-    if typ == "string":
-        return F.coalesce(col == F.lit(value), F.lit(False)).cast("int")
-    return F.coalesce(col.cast("string") == F.lit(value), F.lit(False)).cast("int")
-
-
 def enc_map(filled: dict[str, Column], types: dict[str, str], rs: RuleSet, order: list[str]) -> Column:
-    """Map of indicator name -> 0/1 for the vocabulary columns present in ``order``."""
-    parts: list[Column] = []
+    """Map of indicator name -> 0/1 for the vocabulary columns present in ``order``.
+
+    Per column, one ``transform`` over the literal vocabulary compares the value with
+    every entry (NULL entry matching NULL), so the generated code stays small however
+    large the vocabularies are. Non-text columns are compared by their text form.
+    """
+    maps: list[Column] = []
     for c in order:
-        if c not in rs.vocab or c not in filled:
+        if c not in rs.vocab or c not in filled or not rs.vocab[c]:
             continue
-        for value, name in rs.vocab[c]:
-            parts += [F.lit(name), _indicator(filled[c], types[c], value)]
-    if not parts:
-        return F.create_map().cast(T.MapType(T.StringType(), T.IntegerType()))
-    return F.create_map(*parts).cast(T.MapType(T.StringType(), T.IntegerType()))
+        entries = rs.vocab[c]
+        names = F.array(*[F.lit(n) for _, n in entries])
+        values = F.array(*[F.lit(v).cast("string") for v, _ in entries])
+        x = filled[c] if types[c] == "string" else filled[c].cast("string")
+        flags = F.transform(values, lambda v: x.eqNullSafe(v).cast("int"))
+        maps.append(F.map_from_arrays(names, flags))
+    typ = T.MapType(T.StringType(), T.IntegerType())
+    if not maps:
+        return F.create_map().cast(typ)
+    return (F.map_concat(*maps) if len(maps) > 1 else maps[0]).cast(typ)
 
 
 def scl_map(filled: dict[str, Column], rs: RuleSet, order: list[str]) -> Column:

@@ -92,7 +92,7 @@ def feature_names(rs: RuleSet) -> list[str]:
     return names
 
 
-def apply_modeling_rules(df: DataFrame, rs: RuleSet, *, with_labels: bool = True) -> DataFrame:
+def apply_modeling_rules(df: DataFrame, rs: RuleSet, *, with_labels: bool = True, key: str = KEY) -> DataFrame:
     """The modeling treatment of ``df`` in one projection, without refitting.
 
     Features that ``df`` lacks are treated as NULL on every row (and so get the
@@ -120,7 +120,7 @@ def apply_modeling_rules(df: DataFrame, rs: RuleSet, *, with_labels: bool = True
             return F.coalesce(col, F.lit(m).cast(typ))
         return col
 
-    out: list[Column] = [F.col(KEY)]
+    out: list[Column] = [F.col(key)]
     done = set()
     for role in FEATURE_ROLES_ORDER:
         for c in rc[role]:
