@@ -196,7 +196,12 @@ def fit_rules(
     if num_cols:
         stats = {r["col_name"]: r for r in numeric_rule_table(df, num_cols).collect()}
         for c in num_cols:
-            r = stats[c]
+            r = stats.get(c)
+            if r is None:  # no rows at all
+                rs.means[c] = None
+                if scale:
+                    rs.scaler[c] = (None, None)
+                continue
             rs.means[c] = r["mean"]
             if scale:
                 fill = r["fill"]

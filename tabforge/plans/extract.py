@@ -43,13 +43,26 @@ def field_roles(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     return [(r["field_nm"], r["type"]) for r in rows]
 
 
-def role_columns(roles: list[tuple[str, str]], schema_cols: list[str]) -> dict[str, list[str]]:
-    """Role -> used columns, in the extract's column order (unknown roles, absent columns dropped)."""
+# Roles whose columns must hold numbers; given to a text column they are configuration errors.
+NUMERIC_ROLES = ("num", "num_model", "flag_default_false", "flag_default_null")
+
+
+def role_fits(role: str, type_name: str | None) -> bool:
+    return role not in NUMERIC_ROLES or type_name in ("double", "int", "bigint", "smallint", "tinyint", "float")
+
+
+def role_columns(roles: list[tuple[str, str]], schema_cols: list[str],
+                 types: dict[str, str] | None = None) -> dict[str, list[str]]:
+    """Role -> used columns, in the extract's column order.
+
+    Unknown roles, absent columns and (with ``types``) numeric roles on non-numeric
+    columns are dropped; :func:`tabforge.plans.modeling.config_report` lists them.
+    """
     out: dict[str, list[str]] = {r: [] for r in KNOWN_ROLES}
     pairs = {(f, t) for f, t in roles}
     for c in schema_cols:
         for r in KNOWN_ROLES:
-            if (c, r) in pairs and c not in out[r]:
+            if (c, r) in pairs and c not in out[r] and (types is None or role_fits(r, types.get(c))):
                 out[r].append(c)
     return out
 
@@ -60,8 +73,9 @@ def cat_columns(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def num_role_columns(spark: SparkSession, data_dir: str) -> list[str]:
-    schema_cols = read_table(spark, data_dir, FEATURES).columns
-    rc = role_columns(field_roles(spark, data_dir), schema_cols)
+    snap = read_table(spark, data_dir, FEATURES)
+    schema_cols = snap.columns
+    rc = role_columns(field_roles(spark, data_dir), schema_cols, dict(column_types(snap)))
     return [c for c in schema_cols if c in rc["num"] or c in rc["num_model"]]
 
 

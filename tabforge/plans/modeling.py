@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import column_types, is_integral
 from tabforge.operators.rules import RuleSet, enc_map, fit_rules
-from tabforge.plans.extract import KEY, KNOWN_ROLES, control_extract, field_roles, label_columns, role_columns
+from tabforge.plans.extract import (
+    KEY,
+    KNOWN_ROLES,
+    control_extract,
+    field_roles,
+    label_columns,
+    role_columns,
+    role_fits,
+)
 from tabforge.session import data_tag, work_dir
 from tabforge.sources.store import code_version, complete
 from tabforge.sources.tables import FEATURES, TARGETS, read_table, write_table
@@ -47,13 +55,15 @@ def modeling_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def config_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configuration problems: unknown roles and listed columns the extract lacks."""
-    cols = set(read_table(spark, data_dir, FEATURES).columns)
+    types = dict(column_types(read_table(spark, data_dir, FEATURES)))
     rows = []
     for f, t in sorted(field_roles(spark, data_dir)):
         if t not in KNOWN_ROLES:
             rows.append((f, t, "unknown_role"))
-        if f not in cols:
+        if f not in types:
             rows.append((f, t, "absent_column"))
+        elif t in KNOWN_ROLES and not role_fits(t, types[f]):
+            rows.append((f, t, "type_mismatch"))
     return spark.createDataFrame(rows, "field_nm string, role string, issue string")
 
 
@@ -151,7 +161,7 @@ def modeling_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RuleS
     targets = read_table(spark, data_dir, TARGETS)
     labels = label_columns(targets)
     joined = ext.join(targets.select(KEY, *labels), KEY, "left").persist(StorageLevel.MEMORY_AND_DISK)
-    rc = role_columns(field_roles(spark, data_dir), ext.columns)
+    rc = role_columns(field_roles(spark, data_dir), ext.columns, dict(column_types(ext)))
     rs = fit_modeling_rules(spark, joined, rc, labels)
     return apply_modeling_rules(joined, rs), rs
 
