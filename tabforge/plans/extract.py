@@ -144,6 +144,29 @@ def fit_scaler_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_vocabulary(spark: SparkSession, data_dir: str, k: int = 50, tracked: int = 10000) -> DataFrame:
+    """Approximate top-``k`` values and counts per categorical column of the control extract.
+
+    One pass of mergeable frequent-item sketches (``approx_top_k``), one per column,
+    combined across tasks; no per-value table is shuffled. Counts are within a few
+    times R / ``tracked`` of the truth (R the extract's rows), so 10,000 tracked items
+    keep them well inside 0.001 R. NULL is tracked as a value.
+    """
+    from tabforge.operators.counts import long_values
+
+    ext = control_extract(spark, data_dir)
+    cols = cat_columns(spark, data_dir)
+    top = long_values(ext, cols).groupBy("col_name").agg(
+        F.expr(f"approx_top_k(value, {int(k)}, {int(tracked)})").alias("top")
+    )
+    items = top.select("col_name", F.inline("top")).select(
+        "col_name", F.col("item").alias("value"), F.col("count").cast("bigint").alias("n_approx")
+    )
+    return ranked(items, k, count_col="n_approx").select(
+        "col_name", F.col("rank").cast("int").alias("rank"), "value", "n_approx"
+    )
+
+
 # ---- profiles -------------------------------------------------------------------
 
 

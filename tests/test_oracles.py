@@ -49,3 +49,17 @@ def test_approx_auc_within_bound(spark, sf001):
         assert (v is None) == (approx[k] is None)
         if v is not None:
             assert abs(v - approx[k]) <= 0.005
+
+
+def test_approx_vocabulary_within_bound(spark, sf001):
+    exact = {(r["col_name"], r["rank"]): r for r in extract.fit_vocabulary_rules(spark, sf001).collect()}
+    approx = extract.approx_vocabulary(spark, sf001).collect()
+    true_n = {}
+    for r in exact.values():
+        true_n[(r["col_name"], r["value"])] = r["n"]
+    rows = extract.control_extract(spark, sf001).count()
+    for r in approx:
+        key = (r["col_name"], r["value"])
+        if key in true_n:
+            assert abs(r["n_approx"] - true_n[key]) <= 0.001 * rows
+    assert {(r["col_name"], r["rank"]) for r in approx} <= set(exact)
