@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,10 +95,11 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
 def ingest_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and type the scoring requests; write accepted rows and the quarantine; return accepted."""
     p = ingest_paths(spark, data_dir)
-    parsed = validated_requests(read_table(spark, data_dir, REQUESTS))
+    parsed = validated_requests(read_table(spark, data_dir, REQUESTS)).persist(StorageLevel.MEMORY_AND_DISK)
     # Both outputs are rewritten whole, so a rerun never adds a second row for a request_id.
     write_table(accepted_rows(parsed), p["accepted"])
     write_table(quarantined_rows(parsed), p["quarantine"])
+    parsed.unpersist()
     return spark.read.parquet(p["accepted"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -41,8 +42,9 @@ def complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+@functools.lru_cache(maxsize=1)
 def code_version() -> str:
-    """Hash of the package source: outputs written by other code are never reused."""
+    """Hash of the package source when first asked: outputs written by other code are never reused."""
     root = os.path.dirname(tabforge.__file__)
     h = hashlib.sha1()
     for dirpath, _, files in sorted(os.walk(root)):
