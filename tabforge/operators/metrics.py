@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.operators.ranking import DEFAULT_BUCKETS, running_totals, with_bucket
+from tabforge.session import materialize
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -110,7 +111,8 @@ def cumulative_counts(df: DataFrame, groups: list[str], score: str = "score", y_
                       n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per group and distinct score t: rows scoring >= t by class, and the class totals P, N."""
     df, groups = _grouped(df, groups)
-    sc = score_counts(df, groups, score, y_true)
+    # One row per (group, distinct score); read by every step below, so computed once.
+    sc = materialize(score_counts(df, groups, score, y_true))
     cum = running_totals(sc, groups, "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
     totals = sc.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return cum.join(totals, groups, "inner")

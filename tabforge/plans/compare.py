@@ -120,7 +120,7 @@ def compare_requests_to_control(spark: SparkSession, data_dir: str) -> DataFrame
 def control_vocabulary(spark: SparkSession, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Categorical columns and their top-50 entries (col_name, rank, value) on the control extract."""
     cols = cat_columns(spark, data_dir)
-    vocab = vocabulary_table(value_counts(control_extract(spark, data_dir), cols))
+    vocab = vocabulary_table(value_counts(control_extract(spark, data_dir, columns=cols), cols))
     return cols, [(r["col_name"], r["rank"], r["value"]) for r in vocab.collect()]
 
 
@@ -153,7 +153,7 @@ def unseen_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month (six snapshot months and the new batch), share of rows per vocabulary entry and outside it."""
     cols, entries = control_vocabulary(spark, data_dir)
-    hist = current_snapshot(read_table(spark, data_dir, FEATURES)).select(
+    hist = current_snapshot(read_table(spark, data_dir, FEATURES), columns=cols).select(
         F.col("snapshot_month").alias("month"), *cols
     )
     batch = one_row_per_key(read_table(spark, data_dir, BATCH), [KEY]).select(

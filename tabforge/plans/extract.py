@@ -30,8 +30,10 @@ YN_COLUMNS_DEFAULT = ["autopay", "paperless"]
 # ---- inputs ------------------------------------------------------------------
 
 
-def control_extract(spark: SparkSession, data_dir: str, month: str = CONTROL_MONTH) -> DataFrame:
-    return month_extract(read_table(spark, data_dir, FEATURES), month)
+def control_extract(spark: SparkSession, data_dir: str, month: str = CONTROL_MONTH,
+                    columns: list[str] | None = None) -> DataFrame:
+    """The control month's extract; ``columns`` limits what is read (key and version always)."""
+    return month_extract(read_table(spark, data_dir, FEATURES), month, columns=columns)
 
 
 def field_roles(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
@@ -108,8 +110,8 @@ def indicator_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_mode_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent non-NULL value (as text) per categorical column of the control extract."""
-    ext = control_extract(spark, data_dir)
     cols = cat_columns(spark, data_dir)
+    ext = control_extract(spark, data_dir, columns=cols)
     names = spark.createDataFrame([(c,) for c in cols], "col_name string")
     best = modes(value_counts(ext, cols))
     return names.join(best, "col_name", "left").select(
@@ -119,22 +121,22 @@ def fit_mode_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_mean_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each num / num_model column of the control extract and the fill it implies."""
-    ext = control_extract(spark, data_dir)
     cols = num_role_columns(spark, data_dir)
+    ext = control_extract(spark, data_dir, columns=cols)
     return numeric_rule_table(ext, cols).select("col_name", "n", "mean", "fill")
 
 
 def fit_vocabulary_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-50 values (NULL a value) of each categorical column of the control extract."""
-    ext = control_extract(spark, data_dir)
     cols = cat_columns(spark, data_dir)
+    ext = control_extract(spark, data_dir, columns=cols)
     return vocabulary_table(value_counts(ext, cols)).select("col_name", "rank", "value", "n", "output_col")
 
 
 def fit_scaler_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of each numeric column of the control extract, not imputed."""
-    ext = control_extract(spark, data_dir)
-    cols = numeric_feature_columns(ext)
+    cols = numeric_feature_columns(read_table(spark, data_dir, FEATURES))
+    ext = control_extract(spark, data_dir, columns=cols)
     prof = numeric_profile(ext, cols)
     return prof.select(
         "col_name",
@@ -154,8 +156,8 @@ def approx_vocabulary(spark: SparkSession, data_dir: str, k: int = 50, tracked:
     """
     from tabforge.operators.counts import long_values
 
-    ext = control_extract(spark, data_dir)
     cols = cat_columns(spark, data_dir)
+    ext = control_extract(spark, data_dir, columns=cols)
     top = long_values(ext, cols).groupBy("col_name").agg(
         F.expr(f"approx_top_k(value, {int(k)}, {int(tracked)})").alias("top")
     )
@@ -179,8 +181,10 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric profile per snapshot month over the current (merged) feature table."""
-    cur = current_snapshot(read_table(spark, data_dir, FEATURES))
-    prof = numeric_profile(cur, numeric_feature_columns(cur), ids=["snapshot_month"])
+    snap = read_table(spark, data_dir, FEATURES)
+    cols = numeric_feature_columns(snap)
+    cur = current_snapshot(snap, columns=cols)
+    prof = numeric_profile(cur, cols, ids=["snapshot_month"])
     return prof.select("snapshot_month", "col_name", "n_rows", "n_missing", "count", "mean", "stddev", "min", "max")
 
 

@@ -157,11 +157,13 @@ def apply_modeling_rules(df: DataFrame, rs: RuleSet, *, with_labels: bool = True
 
 def modeling_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RuleSet]:
     """The training table (lazy) and its fitted rules."""
-    ext = control_extract(spark, data_dir)
+    snap = read_table(spark, data_dir, FEATURES)
+    rc = role_columns(field_roles(spark, data_dir), snap.columns, dict(column_types(snap)))
+    used = [c for c in snap.columns if any(c in rc[r] for r in KNOWN_ROLES)]
+    ext = control_extract(spark, data_dir, columns=used)
     targets = read_table(spark, data_dir, TARGETS)
     labels = label_columns(targets)
     joined = ext.join(targets.select(KEY, *labels), KEY, "left").persist(StorageLevel.MEMORY_AND_DISK)
-    rc = role_columns(field_roles(spark, data_dir), ext.columns, dict(column_types(ext)))
     rs = fit_modeling_rules(spark, joined, rc, labels)
     return apply_modeling_rules(joined, rs), rs
 

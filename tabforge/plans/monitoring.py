@@ -18,10 +18,19 @@ GROUPS = ["model_name", "model_version"]
 MONTHLY = GROUPS + ["month"]
 
 
-def score_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score log, one row per ``score_id``, with the month of ``scored_at``."""
-    log = one_row_per_key(read_table(spark, data_dir, SCORES), ["score_id"])
-    return log.withColumn("month", F.trunc(F.col("scored_at"), "month").cast("date"))
+LOG_COLUMNS = ["model_name", "model_version", "scored_at", "score", "y_pred", "y_true"]
+
+
+def score_log(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The score log, one row per ``score_id``, with the month of ``scored_at``.
+
+    Only ``columns`` (default: those the metrics use) are read and deduplicated.
+    """
+    cols = columns or LOG_COLUMNS
+    log = one_row_per_key(read_table(spark, data_dir, SCORES), ["score_id"], cols)
+    if "scored_at" in cols:
+        log = log.withColumn("month", F.trunc(F.col("scored_at"), "month").cast("date"))
+    return log
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabforge") -> SparkSession:
@@ -73,3 +73,13 @@ def data_tag(data_dir: str) -> str:
     """A short, stable name for an input folder, used to keep outputs of different inputs apart."""
     norm = data_dir.rstrip("/")
     return os.path.basename(norm).replace(".", "_") + "-" + hashlib.sha1(norm.encode()).hexdigest()[:8]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used for small intermediate tables read several times (per-score counts, say):
+    they are computed once, and an executor loss never forces their recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
