@@ -421,3 +421,36 @@ FIT_VOCABULARY_RULES_SQL = (
     "ranked AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY col_name ORDER BY n DESC, value ASC NULLS LAST) AS INT) AS rank FROM c) WHERE rank <= 50) "
     "SELECT col_name, rank, value, n, name AS output_col FROM (" + _NAMES + ")"
 )
+
+_DUCK_TYPES = (
+    "CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' "
+    "ELSE lower(column_type) END"
+)
+
+RESOLVE_FIELD_ROLES_SQL = (
+    "SELECT field_nm, type AS role, count(*) AS n_listed, "
+    "type IN (" + ", ".join(f"'{r}'" for r in KNOWN_ROLES) + ") AS known, "
+    "field_nm IN (SELECT column_name FROM (DESCRIBE customer_snapshot)) AS present, "
+    "type IN (" + ", ".join(f"'{r}'" for r in KNOWN_ROLES) + ") "
+    "AND field_nm IN (SELECT column_name FROM (DESCRIBE customer_snapshot)) AS used "
+    "FROM field_roles GROUP BY field_nm, type"
+)
+
+COLUMN_TYPE_SPLIT_SQL = (
+    "SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS col_name, "
+    + _DUCK_TYPES + " AS data_type, "
+    "CASE WHEN column_name IN ('customer_key', 'household_id') THEN 'excluded' "
+    "WHEN column_type = 'VARCHAR' THEN 'categorical' "
+    "WHEN column_type IN ('DOUBLE', 'INTEGER', 'BIGINT') THEN 'numeric' ELSE 'other' END AS kind "
+    "FROM (DESCRIBE scoring_batch)"
+)
+
+ALIGN_SCHEMAS_SQL = (
+    "WITH a AS (SELECT column_name, " + _DUCK_TYPES + " AS t FROM (DESCRIBE customer_snapshot)), "
+    "b AS (SELECT column_name, " + _DUCK_TYPES + " AS t FROM (DESCRIBE scoring_batch)) "
+    "SELECT coalesce(a.column_name, b.column_name) AS col_name, a.t AS ctl_type, b.t AS test_type, "
+    "CASE WHEN a.t IS NOT NULL AND b.t IS NOT NULL THEN CASE WHEN a.t = b.t THEN 'shared' ELSE 'type_mismatch' END "
+    "WHEN b.t IS NULL THEN 'control_only' ELSE 'test_only' END AS status "
+    "FROM a FULL JOIN b ON a.column_name = b.column_name"
+)

@@ -18,6 +18,9 @@ CASES = [
     (extract, "numeric_drift_by_month", extract.NUMERIC_DRIFT_BY_MONTH_SQL),
     (extract, "class_balance", extract.CLASS_BALANCE_SQL),
     (extract, "target_key_conflicts", extract.TARGET_KEY_CONFLICTS_SQL),
+    (extract, "resolve_field_roles", extract.RESOLVE_FIELD_ROLES_SQL),
+    (extract, "column_type_split", extract.COLUMN_TYPE_SPLIT_SQL),
+    (extract, "align_schemas", extract.ALIGN_SCHEMAS_SQL),
     (monitoring, "confusion_matrix", monitoring.CONFUSION_MATRIX_SQL),
     (monitoring, "classification_metrics", monitoring.CLASSIFICATION_METRICS_SQL),
     (monitoring, "classification_report", monitoring.CLASSIFICATION_REPORT_SQL),
