@@ -96,6 +96,12 @@ def compare_frames(spark: SparkSession, ctl: DataFrame, test: DataFrame, drop: l
     return out
 
 
+def compare_sql(spark: SparkSession, control_sql: str, test_sql: str, drop: list[str] | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """Compare the results of two SQL statements over the caller's catalog (tables or views)."""
+    return compare_frames(spark, spark.sql(control_sql), spark.sql(test_sql), list(drop or []), out_dir)
+
+
 def compare_control_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """December rows as delivered (control) against the new batch as delivered (test)."""
     snap = read_table(spark, data_dir, FEATURES)

@@ -108,3 +108,19 @@ def test_lookup_arrays_match_record_rows(spark):
         parsed = json.loads(arrays[k]["records"])
         assert len(parsed) == arrays[k]["n_records"] == sum(1 for r in rows if r["customer_key"] == k)
         assert all("memo" in p for p in parsed)
+
+
+def test_compare_sql_over_views(spark, tmp_path):
+    from tabforge.plans.compare import compare_sql
+
+    # Two small made-up tables registered as views, compared by SQL text.
+    spark.createDataFrame([(1, "a", 1.0), (2, "a", 3.0), (3, None, None)], "id int, c string, x double") \
+        .createOrReplaceTempView("ctl_view")
+    spark.createDataFrame([(4, "b", 2.0), (5, "a", float("nan"))], "id int, c string, x double") \
+        .createOrReplaceTempView("test_view")
+    out = compare_sql(spark, "SELECT * FROM ctl_view", "SELECT * FROM test_view", ["id"], str(tmp_path / "cmp"))
+    rows = {r["col_name"]: r for r in out.collect()}
+    assert rows["x"]["ctl_count"] == 2 and rows["x"]["test_count"] == 1 and rows["x"]["ctl_mean"] == 2.0
+    assert rows["enc_c_a"]["ctl_mean"] == 2 / 3 and rows["enc_c_a"]["test_mean"] == 0.5
+    assert rows["enc_c_None"]["test_mean"] == 0.0 and rows["enc_c_None"]["test_min"] == 0.0
+    assert spark.read.option("header", True).csv(str(tmp_path / "cmp" / "control_profile")).count() == 3
