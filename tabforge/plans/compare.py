@@ -191,7 +191,7 @@ def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ----
 
 _CAT = ["segment", "plan_name", "region_code", "home_city", "channel_pref"]
 _CONTROL = (

@@ -306,7 +306,7 @@ def align_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_schemas_frames(spark, read_table(spark, data_dir, FEATURES), read_table(spark, data_dir, BATCH))
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ----
 
 _CONTROL = (
     "(SELECT * FROM customer_snapshot WHERE snapshot_month = DATE '2026-12-01' "

@@ -103,7 +103,7 @@ def score_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("n_scored") >= 2, F.col("stddev")).alias("stddev"), "min", "max", "share_pred_1")
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ----
 
 _LOG = "(SELECT DISTINCT * FROM score_log)"
 

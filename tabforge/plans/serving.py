@@ -107,7 +107,7 @@ def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_rows(validated_requests(read_table(spark, data_dir, REQUESTS)))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------------
+# ---- the same results stated in SQL (DuckDB dialect), used by the tests ----
 
 LOOKUP_REQUEST_SUMMARY_SQL = (
     "WITH c AS (SELECT customer_key, count(*) AS n FROM account_activity GROUP BY 1) "

@@ -1,4 +1,4 @@
-"""Jobs with a reference SQL statement, compared with DuckDB over the same tables (sf0.01)."""
+"""Jobs whose result is also stated in SQL, compared with DuckDB over the same tables (sf0.01)."""
 
 import pytest
 
@@ -40,7 +40,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf001, module, name, sql):
+def test_matches_sql_statement(spark, sf001, module, name, sql):
     assert_same(getattr(module, name)(spark, sf001), sf001, sql)
 
 
