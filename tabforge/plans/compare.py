@@ -19,7 +19,7 @@ from tabforge.operators.rules import vocabulary_table
 from tabforge.operators.stats import numeric_profile
 from tabforge.plans.extract import CONTROL_MONTH, ID_COLUMNS, KEY, align_schemas_frames, cat_columns, control_extract
 from tabforge.plans.serving import accepted_rows, validated_requests
-from tabforge.session import data_tag, work_dir
+from tabforge.session import data_tag, materialize, work_dir
 from tabforge.sources.records import write_csv
 from tabforge.sources.tables import BATCH, FEATURES, REQUESTS, read_table
 
@@ -27,21 +27,24 @@ STATS = ["count", "mean", "stddev", "min", "max"]
 NUMERIC = ("double", "int", "bigint")
 
 
-def _side_profile(df: DataFrame, num_cols: list[str], vocab: DataFrame, cat_cols: list[str]) -> DataFrame:
-    """``col_name, count, mean, stddev, min, max`` for numeric columns and vocabulary indicators."""
+def _side_profile(df: DataFrame, num_cols: list[str], vocab: DataFrame | None, counts: DataFrame | None) -> DataFrame:
+    """``col_name, count, mean, stddev, min, max`` for numeric columns and vocabulary indicators.
+
+    ``counts`` are the side's value counts of the categorical columns; each column's
+    counts add up to the side's row count, so no separate count pass is needed.
+    """
     parts = []
     if num_cols:
         parts.append(numeric_profile(df, num_cols).select("col_name", *STATS))
-    if cat_cols:
-        counts = value_counts(df, cat_cols)
-        rows = df.select(F.count(F.lit(1)).alias("n_rows"))
+    if counts is not None and vocab is not None:
+        rows = counts.groupBy("col_name").agg(F.sum("n").alias("n_rows"))
         hit = vocab.alias("v").join(
             counts.alias("c"),
             (F.col("v.col_name") == F.col("c.col_name")) & F.col("v.value").eqNullSafe(F.col("c.value")),
             "left",
-        ).select(F.col("v.output_col").alias("col_name"), F.coalesce(F.col("c.n"), F.lit(0)).alias("m"))
-        # n_rows is one number; joining on a constant key keeps it a plain equi-join.
-        ind = hit.withColumn("_k", F.lit(1)).join(rows.withColumn("_k", F.lit(1)), "_k").drop("_k")
+        ).select(F.col("v.col_name").alias("src"), F.col("v.output_col").alias("col_name"),
+                 F.coalesce(F.col("c.n"), F.lit(0)).alias("m"))
+        ind = hit.join(rows.withColumnRenamed("col_name", "src"), "src", "left").fillna(0, ["n_rows"])
         parts.append(ind.select("col_name", *_indicator_stats(F.col("m"), F.col("n_rows"))))
     out = parts[0]
     for p in parts[1:]:
@@ -80,11 +83,15 @@ def compare_frames(spark: SparkSession, ctl: DataFrame, test: DataFrame, drop: l
     With ``out_dir`` the schema report and both profiles are written there as CSV.
     """
     num, cat = analysed_columns(ctl, test, drop)
-    vocab = vocabulary_table(value_counts(ctl, cat)) if cat else None
-    if vocab is not None:
-        vocab = spark.createDataFrame(vocab.collect(), vocab.schema)  # at most 50 per column
-    pc = _side_profile(ctl, num, vocab, cat)
-    pt = _side_profile(test, num, vocab, cat)
+    vocab = ctl_counts = test_counts = None
+    if cat:
+        # Read twice (vocabulary, indicator statistics), so computed once.
+        ctl_counts = materialize(value_counts(ctl, cat))
+        test_counts = value_counts(test, cat)
+        top = vocabulary_table(ctl_counts)
+        vocab = spark.createDataFrame(top.collect(), top.schema)  # at most 50 per column
+    pc = _side_profile(ctl, num, vocab, ctl_counts)
+    pt = _side_profile(test, num, vocab, test_counts)
     out = pc.select("col_name", *[F.col(s).alias(f"ctl_{s}") for s in STATS]).join(
         pt.select("col_name", *[F.col(s).alias(f"test_{s}") for s in STATS]), "col_name", "full"
     )
