@@ -300,12 +300,19 @@ def grid_search_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per candidate and fold: the tree count where validation AUC stopped improving."""
+    """Per candidate and fold: the tree count where validation AUC stopped improving.
+
+    ``chosen_trees`` is the candidate's count used for a refit (mean over its folds).
+    """
     path = ensure_model_package(spark, data_dir, "churned")
-    return spark.read.parquet(path + "/search_folds").select(
+    chosen = spark.read.parquet(path + "/search").select(
+        "learning_rate", "num_leaves", F.col("trees").cast("int").alias("chosen_trees")
+    )
+    folds = spark.read.parquet(path + "/search_folds").join(chosen, ["learning_rate", "num_leaves"], "left")
+    return folds.select(
         "learning_rate", F.col("num_leaves").cast("int").alias("num_leaves"), F.col("fold").cast("int").alias("fold"),
         F.col("best_trees").cast("int").alias("best_trees"), "best_auc", "accuracy",
-        F.col("trees_fitted").cast("int").alias("trees_fitted"),
+        F.col("trees_fitted").cast("int").alias("trees_fitted"), "chosen_trees",
     )
 
 
