@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.operators.ranking import ranks_in_order
+
 
 def long_values(df: DataFrame, columns: list[str], ids: list[str] | None = None) -> DataFrame:
     """Unpivot ``columns`` (as text) into ``ids.., col_name, value``."""
@@ -31,14 +33,16 @@ def ranked(counts: DataFrame, k: int | None = None, count_col: str = "n", by: li
     """Rank values within each column: count descending, then text ascending, NULL last.
 
     With ``k`` set, only the first ``k`` per column are kept; Spark then plans a
-    partial top-k (WindowGroupLimit) on every task before the shuffle.
+    partial top-k (WindowGroupLimit) on every task before the shuffle. Without ``k``
+    every value is ranked with ``ranking.ranks_in_order``.
     """
     by = by or []
-    w = Window.partitionBy(*by, "col_name").orderBy(F.desc(count_col), F.asc_nulls_last("value"))
-    out = counts.withColumn("rank", F.row_number().over(w))
-    if k is not None:
-        out = out.filter(F.col("rank") <= k)
-    return out
+    order = [F.desc(count_col), F.asc_nulls_last("value")]
+    if k is None:
+        # A full ranking of every distinct value: spread over tasks, not one per column.
+        return ranks_in_order(counts, [*by, "col_name"], order)
+    w = Window.partitionBy(*by, "col_name").orderBy(*order)
+    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
 def modes(counts: DataFrame, count_col: str = "n", by: list[str] | None = None) -> DataFrame:

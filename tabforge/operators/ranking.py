@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.session import materialize
+
 DEFAULT_BUCKETS = 256
 
 
@@ -74,3 +76,25 @@ def running_totals(
     for s in sums:
         out = out.withColumn(f"{prefix}{s}", F.col(f"_off_{s}") + F.sum(s).over(w))
     return out.drop("_bucket", *[f"_off_{s}" for s in sums])
+
+
+def ranks_in_order(df: DataFrame, groups: list[str], order: list[Column], out: str = "rank",
+                   n_parts: int | None = None) -> DataFrame:
+    """Exact 1-based rank within each group in a total ``order``, spread over many tasks.
+
+    Rows are range-partitioned on (groups, order), so within a group partition ids
+    follow the order; the partitioned table is checkpointed, which fixes each row's
+    partition id for every later job. Per-(partition, group) sizes give offsets on a
+    table of partitions x groups rows, and each row's rank is its offset plus its
+    position inside its (partition, group).
+    """
+    spark = df.sparkSession
+    parts = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.repartitionByRange(parts, *[F.col(g) for g in groups], *order).withColumn("_pid", F.spark_partition_id())
+    keyed = materialize(keyed)
+    sizes = keyed.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *groups, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid", *groups).orderBy(*order)
+    ranked = keyed.join(offsets, ["_pid", *groups], "left")
+    return ranked.withColumn(out, (F.col("_off") + F.row_number().over(inside)).cast("int")).drop("_pid", "_off")

@@ -80,3 +80,20 @@ def test_running_totals_cross_bucket_boundaries(spark):
     for r in out:
         expect = sum(1 for g, x, _ in rows if g == r["g"] and x <= r["x"])
         assert r["cum_one"] == expect
+
+
+def test_ranks_in_order_match_sorting(spark):
+    from pyspark.sql import functions as F
+
+    from tabforge.operators.ranking import ranks_in_order
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b"]), rnd.randint(1, 5), f"v{i:04d}") for i in range(900)]
+    rows += [("a", 3, None)]
+    df = spark.createDataFrame(rows, "col_name string, n int, value string")
+    out = ranks_in_order(df, ["col_name"], [F.desc("n"), F.asc_nulls_last("value")], n_parts=7).collect()
+    for g in ("a", "b"):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2] is None, r[2] or ""))
+        want = {(r[1], r[2]): i for i, r in enumerate(mine, start=1)}
+        got = {(r["n"], r["value"]): r["rank"] for r in out if r["col_name"] == g}
+        assert got == want
