@@ -28,7 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators import metrics as M
-from tabforge.operators.boosting import feature_vector, gbt, prefix_quality, score_rows, stop_point
+from tabforge.operators.boosting import (
+    feature_vector,
+    gbt,
+    prefix_quality,
+    score_rows,
+    stop_point,
+    training_partitions,
+)
 from tabforge.operators.latest import one_row_per_key
 from tabforge.operators.rules import RuleSet
 from tabforge.operators.sampling import class_weights, downsample, sample_rows, stratified_split
@@ -76,6 +83,12 @@ def model_frame(split: DataFrame, rs: RuleSet, label: str) -> DataFrame:
     )
 
 
+def _training_matrix(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The feature matrix, partitioned by its size and kept for the many passes of boosting."""
+    n = frame.count()
+    return frame.repartition(training_partitions(spark, n)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # ---- search -----------------------------------------------------------------------
 
 
@@ -166,7 +179,7 @@ def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churn
         return path
     _, rules_path = ensure_modeling_dataset(spark, data_dir)
     rs = RuleSet.load(spark, rules_path)
-    data = model_frame(split_frame(spark, data_dir, label), rs, label).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _training_matrix(spark, model_frame(split_frame(spark, data_dir, label), rs, label))
     results = grid_search(spark, data, parallelism=parallelism)
     cands = rank_candidates(results)
     best = cands[0]
@@ -258,7 +271,7 @@ def _fixed_fit(spark: SparkSession, data_dir: str, weighted: bool) -> DataFrame:
     """Learning rate 0.1, 100 trees, at most 100 leaves; optionally class-weighted."""
     rs = RuleSet.load(spark, ensure_modeling_dataset(spark, data_dir)[1])
     split = split_frame(spark, data_dir, "churned")
-    data = model_frame(split, rs, "churned")
+    data = _training_matrix(spark, model_frame(split, rs, "churned"))
     train = data.filter(F.col("split") == "train")
     wcol = None
     if weighted:
