@@ -232,7 +232,9 @@ def enc_map(filled: dict[str, Column], types: dict[str, str], rs: RuleSet, order
 
     Per column, one ``transform`` over the literal vocabulary compares the value with
     every entry (NULL entry matching NULL), so the generated code stays small however
-    large the vocabularies are. Non-text columns are compared by their text form.
+    large the vocabularies are. (A flat array of comparisons was twice as slow: its
+    generated methods grow past the size the JVM compiles.) Non-text columns are
+    compared by their text form.
     """
     maps: list[Column] = []
     for c in order:
