@@ -35,20 +35,23 @@ from tabforge.plans.extract import (
     role_fits,
 )
 from tabforge.session import data_tag, work_dir
-from tabforge.sources.store import code_version, complete
+from tabforge.sources.store import code_version, complete, new_attempt, publish, published
 from tabforge.sources.tables import FEATURES, TARGETS, read_table, write_table
 
 FLAG_ROLES = ("flag_default_false", "flag_default_null")
 FEATURE_ROLES_ORDER = ("num", "num_model", "flag_default_false", "flag_default_null")
 
 
-def modeling_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def modeling_paths(spark: SparkSession, data_dir: str, build: str | None = None) -> dict[str, str]:
+    """Output folders for one input; the training table and its rules live in a build folder."""
     base = work_dir(spark, "modeling", data_tag(data_dir) + "-" + code_version())
+    build = build or published(spark, base + "/dataset") or base + "/dataset/none"
     return {
         "base": base,
-        "training": base + "/training",
-        "rules": base + "/rules",
-        "config_report": base + "/config_report",
+        "build": build,
+        "training": build + "/training",
+        "rules": build + "/rules",
+        "config_report": build + "/config_report",
         "checks": base + "/checks",
     }
 
@@ -177,10 +180,14 @@ def ensure_modeling_dataset(spark: SparkSession, data_dir: str) -> tuple[str, st
     p = modeling_paths(spark, data_dir)
     if complete(spark, p["training"]) and complete(spark, p["rules"]):
         return p["training"], p["rules"]
+    # Build into a fresh folder and publish it when complete: a concurrent or stopped
+    # build never leaves a half-written table where readers look.
+    p = modeling_paths(spark, data_dir, build=new_attempt(p["base"] + "/dataset"))
     df, rs = modeling_frame(spark, data_dir)
     config_report(spark, data_dir).coalesce(1).write.mode("overwrite").json(p["config_report"])
     rs.save(spark, p["rules"])
     write_table(df, p["training"])
+    publish(spark, p["base"] + "/dataset", p["build"])
     return p["training"], p["rules"]
 
 

@@ -46,7 +46,7 @@ from tabforge.plans.modeling import (
     feature_names,
     modeling_paths,
 )
-from tabforge.sources.store import path_exists, read_text, write_text
+from tabforge.sources.store import new_attempt, path_exists, publish, published, read_text, write_text
 from tabforge.sources.tables import BATCH, read_table, write_table
 
 KEY = "customer_key"
@@ -174,9 +174,12 @@ def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churn
                          parallelism: int | None = None) -> str:
     """Train and write the model package for ``label`` once per input and code version."""
     name = name or f"{label}_gbt"
-    path = package_path(spark, data_dir, name)
-    if path_exists(spark, path + "/_PACKAGE_DONE"):
-        return path
+    base = package_path(spark, data_dir, name)
+    current = published(spark, base)
+    if current and path_exists(spark, current + "/_PACKAGE_DONE"):
+        return current
+    # Each training run writes its own folder, published once the package is complete.
+    path = new_attempt(base)
     _, rules_path = ensure_modeling_dataset(spark, data_dir)
     rs = RuleSet.load(spark, rules_path)
     data = _training_matrix(spark, model_frame(split_frame(spark, data_dir, label), rs, label))
@@ -208,6 +211,7 @@ def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churn
     M.confusion_matrix(M.confusion_counts(saved, []), []).write.mode("overwrite").parquet(path + "/confusion")
     data.unpersist()
     write_text(spark, path + "/_PACKAGE_DONE", "complete")
+    publish(spark, base, path)
     return path
 
 

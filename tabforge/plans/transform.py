@@ -19,7 +19,7 @@ from tabforge.operators.rules import RuleSet, apply_rules, fit_rules, read_rule_
 from tabforge.plans.extract import ID_COLUMNS, KEY, control_extract
 from tabforge.session import data_tag, work_dir
 from tabforge.sources.records import read_json_with_schema, write_records
-from tabforge.sources.store import code_version, complete
+from tabforge.sources.store import code_version, complete, new_attempt, publish, published
 from tabforge.sources.tables import BATCH, FEATURES, read_table
 
 
@@ -27,7 +27,6 @@ def transform_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     base = work_dir(spark, "transform", data_tag(data_dir) + "-" + code_version())
     return {
         "base": base,
-        "rules": base + "/rules",
         "applied_values": base + "/applied/values",
         "applied_schema": base + "/applied/schema.json",
         "missing": base + "/applied/missing_rules",
@@ -42,11 +41,18 @@ def fit_transform(spark: SparkSession, df: DataFrame) -> RuleSet:
 
 
 def ensure_transform_rules(spark: SparkSession, data_dir: str) -> str:
-    """Fit and save the control month's rules once per input and code version; return their path."""
-    p = transform_paths(spark, data_dir)
-    if not complete(spark, p["rules"]):
-        fit_transform(spark, control_extract(spark, data_dir)).save(spark, p["rules"])
-    return p["rules"]
+    """Fit and save the control month's rules once per input and code version; return their path.
+
+    Each fit writes a fresh folder that is published when complete.
+    """
+    base = transform_paths(spark, data_dir)["base"] + "/rules"
+    current = published(spark, base)
+    if current and complete(spark, current):
+        return current
+    attempt = new_attempt(base)
+    fit_transform(spark, control_extract(spark, data_dir)).save(spark, attempt)
+    publish(spark, base, attempt)
+    return attempt
 
 
 def load_transform_rules(spark: SparkSession, data_dir: str) -> RuleSet:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,25 @@ def code_version() -> str:
                 with open(os.path.join(dirpath, f), "rb") as fh:
                     h.update(fh.read())
     return h.hexdigest()[:10]
+
+
+POINTER = "_PUBLISHED"
+
+
+def published(spark: SparkSession, base: str) -> str | None:
+    """The folder last published under ``base`` (see :func:`publish`), or None."""
+    pointer = base.rstrip("/") + "/" + POINTER
+    if not path_exists(spark, pointer):
+        return None
+    return base.rstrip("/") + "/" + read_text(spark, pointer).strip()
+
+
+def new_attempt(base: str) -> str:
+    """A fresh folder under ``base`` for one build; concurrent builds never share one."""
+    return base.rstrip("/") + "/attempt-" + uuid.uuid4().hex[:12]
+
+
+def publish(spark: SparkSession, base: str, attempt: str) -> None:
+    """Make a finished build the current one: readers follow the pointer, so a build in
+    progress or an older one still being read is never overwritten or deleted."""
+    write_text(spark, base.rstrip("/") + "/" + POINTER, attempt.rstrip("/").rsplit("/", 1)[1])
