@@ -34,8 +34,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read one small text file written by :func:`write_text`."""
-    return spark.read.option("wholetext", True).text(path).first()[0]
+    """Read one small text file written by :func:`write_text` (any name, hidden ones included)."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
 
 
 def complete(spark: SparkSession, path: str) -> bool:
@@ -56,7 +68,7 @@ def code_version() -> str:
     return h.hexdigest()[:10]
 
 
-POINTER = "_PUBLISHED"
+POINTER = "published.txt"
 
 
 def published(spark: SparkSession, base: str) -> str | None:
@@ -64,7 +76,8 @@ def published(spark: SparkSession, base: str) -> str | None:
     pointer = base.rstrip("/") + "/" + POINTER
     if not path_exists(spark, pointer):
         return None
-    return base.rstrip("/") + "/" + read_text(spark, pointer).strip()
+    name = read_text(spark, pointer).strip()
+    return base.rstrip("/") + "/" + name if name else None
 
 
 def new_attempt(base: str) -> str:
