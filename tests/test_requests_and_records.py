@@ -124,3 +124,15 @@ def test_compare_sql_over_views(spark, tmp_path):
     assert rows["enc_c_a"]["ctl_mean"] == 2 / 3 and rows["enc_c_a"]["test_mean"] == 0.5
     assert rows["enc_c_None"]["test_mean"] == 0.0 and rows["enc_c_None"]["test_min"] == 0.0
     assert spark.read.option("header", True).csv(str(tmp_path / "cmp" / "control_profile")).count() == 3
+
+
+def test_lookup_one_customer(spark, sf0001):
+    from tabforge.plans.serving import HOUSE_ACCOUNT, lookup_one_customer
+    from tabforge.sources.tables import ACTIVITY
+
+    acts = read_table(spark, sf0001, ACTIVITY)
+    assert lookup_one_customer(spark, sf0001, -1).count() == 0
+    got = lookup_one_customer(spark, sf0001, HOUSE_ACCOUNT).collect()
+    assert len(got) == acts.filter(F.col("customer_key") == HOUSE_ACCOUNT).count() > 0
+    rec = json.loads(got[0]["record"])
+    assert set(rec) == set(acts.columns) and rec["customer_key"] == HOUSE_ACCOUNT
