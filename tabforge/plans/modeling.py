@@ -56,11 +56,11 @@ def modeling_paths(spark: SparkSession, data_dir: str, build: str | None = None)
     }
 
 
-def config_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Configuration problems: unknown roles and listed columns the extract lacks."""
+def config_report(spark: SparkSession, data_dir: str, roles: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Configuration problems: unknown roles, listed columns the extract lacks, numeric roles on text."""
     types = dict(column_types(read_table(spark, data_dir, FEATURES)))
     rows = []
-    for f, t in sorted(field_roles(spark, data_dir)):
+    for f, t in sorted(roles if roles is not None else field_roles(spark, data_dir)):
         if t not in KNOWN_ROLES:
             rows.append((f, t, "unknown_role"))
         if f not in types:
@@ -158,10 +158,12 @@ def apply_modeling_rules(df: DataFrame, rs: RuleSet, *, with_labels: bool = True
     return df.select(*out)
 
 
-def modeling_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RuleSet]:
+def modeling_frame(spark: SparkSession, data_dir: str,
+                   roles: list[tuple[str, str]] | None = None) -> tuple[DataFrame, RuleSet]:
     """The training table (lazy) and its fitted rules."""
     snap = read_table(spark, data_dir, FEATURES)
-    rc = role_columns(field_roles(spark, data_dir), snap.columns, dict(column_types(snap)))
+    roles = roles if roles is not None else field_roles(spark, data_dir)
+    rc = role_columns(roles, snap.columns, dict(column_types(snap)))
     used = [c for c in snap.columns if any(c in rc[r] for r in KNOWN_ROLES)]
     ext = control_extract(spark, data_dir, columns=used)
     targets = read_table(spark, data_dir, TARGETS)
@@ -183,8 +185,9 @@ def ensure_modeling_dataset(spark: SparkSession, data_dir: str) -> tuple[str, st
     # Build into a fresh folder and publish it when complete: a concurrent or stopped
     # build never leaves a half-written table where readers look.
     p = modeling_paths(spark, data_dir, build=new_attempt(p["base"] + "/dataset"))
-    df, rs = modeling_frame(spark, data_dir)
-    config_report(spark, data_dir).coalesce(1).write.mode("overwrite").json(p["config_report"])
+    roles = field_roles(spark, data_dir)
+    df, rs = modeling_frame(spark, data_dir, roles)
+    config_report(spark, data_dir, roles).coalesce(1).write.mode("overwrite").json(p["config_report"])
     rs.save(spark, p["rules"])
     write_table(df, p["training"])
     publish(spark, p["base"] + "/dataset", p["build"])
