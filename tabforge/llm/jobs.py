@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.host_reputation import filter_urls, url_path
+from tabforge.llm.secrets import secret_report
 from tabforge.llm.token_counts import count_tokens
+from tabforge.llm.toxicity import score_toxicity, train_toxicity
 from tabforge.sources.tables import read_table
 
 # (verdict, host/path prefix); the longest rule that covers a url decides.
@@ -39,3 +41,14 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         return count_tokens(read_table(spark, data_dir, "documents"), file.read())
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all documents by a classifier trained on the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and random-looking strings in all documents."""
+    return secret_report(read_table(spark, data_dir, "documents"))

@@ -91,6 +91,15 @@ def split_words(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> W
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+def beginnings(words: Words, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of each word, or of the whole word if shorter."""
+    out = np.full(len(words.starts), size, np.uint64)
+    data = np.append(words.data, np.zeros(size, np.uint8))
+    for k in range(size):
+        out += np.where(words.starts + k < words.ends, byte_codes()[data[words.starts + k]], 0) * powers(BASE, 1 << 16)[k + 1]
+    return mix(out)
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Iterator[tuple[int, int, Words]]:
     """``(begin, end, words)`` for consecutive rows of ``texts``; a NULL text has no words."""
     if isinstance(texts, pa.ChunkedArray):
