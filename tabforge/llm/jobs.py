@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.llm.decontamination import find_leaks
 from tabforge.llm.host_reputation import filter_urls, url_path
+from tabforge.llm.line_chunks import without_repeated_chunks
+from tabforge.llm.repeated_passages import remove_repeats
 from tabforge.llm.secrets import secret_report
 from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.toxicity import score_toxicity, train_toxicity
@@ -52,3 +55,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials and random-looking strings in all documents."""
     return secret_report(read_table(spark, data_dir, "documents"))
+
+
+def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, substituted words allowed."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents less the multi-line passages that an earlier one holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_chunks(docs).select("row.doc_id", "text", "n_lines", "n_removed")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), with_text=False)

@@ -21,9 +21,14 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 class Words(NamedTuple):
-    """Words of consecutive texts: word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words first[t]:first[t+1]."""
+    """Words of consecutive texts.
+
+    Text ``t`` is ``data[offsets[t]:offsets[t+1]]`` with words ``first[t]`` to ``first[t+1]``; word ``i`` is
+    ``data[starts[i]:ends[i]]``.
+    """
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
@@ -88,7 +93,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> W
         hashes = mix(np.add.reduceat(part, starts) * powers(INVERSE, size)[starts])
     else:
         hashes = np.zeros(0, np.uint64)
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def beginnings(words: Words, size: int) -> np.ndarray:
@@ -119,17 +124,10 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Itera
 
 
 def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(start word, hash)`` of every run of ``length`` words that lies within one text."""
-    n = len(words.hashes) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    scale = powers(BASE, 1 << 16)
+    """Hash of the ``length`` words from every word on, and whether they all lie in its text."""
+    n = max(0, len(words.hashes) - length + 1)
     total = np.zeros(n, np.uint64)
     for k in range(length):
-        total += words.hashes[k : k + n] * scale[k + 1]
-    # A run that would cross the end of its text is dropped.
-    whole = np.ones(n, bool)
-    for stop in np.unique(words.first[1:-1]):
-        whole[max(0, stop - length + 1) : stop] = False
-    starts = np.flatnonzero(whole)
-    return starts, mix(total[starts])
+        total += words.hashes[k : k + n] * powers(BASE, 1 << 16)[k + 1]
+    left = np.repeat(words.first[1:], np.diff(words.first))[:n] - np.arange(n)
+    return mix(total), left >= length
