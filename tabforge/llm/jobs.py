@@ -12,8 +12,10 @@ from tabforge.llm.host_reputation import filter_urls, url_path
 from tabforge.llm.line_chunks import without_repeated_chunks
 from tabforge.llm.repeated_passages import remove_repeats
 from tabforge.llm.secrets import secret_report
+from tabforge.llm.source_mixing import mix_sources
 from tabforge.llm.token_counts import count_tokens
 from tabforge.llm.toxicity import score_toxicity, train_toxicity
+from tabforge.llm.vector_search import nearest_vectors
 from tabforge.sources.tables import read_table
 
 # (verdict, host/path prefix); the longest rule that covers a url decides.
@@ -71,3 +73,14 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words that occur earlier."""
     return remove_repeats(read_table(spark, data_dir, "documents"), with_text=False)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in a mixture that lifts small sources."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).select("row.doc_id", "row.source", "block", "phase", "slot")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
