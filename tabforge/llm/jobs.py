@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabforge.llm.decontamination import find_leaks
 from tabforge.llm.host_reputation import filter_urls, url_path
 from tabforge.llm.line_chunks import without_repeated_chunks
+from tabforge.llm.near_duplicates import near_duplicate_groups
 from tabforge.llm.repeated_passages import remove_repeats
 from tabforge.llm.secrets import secret_report
 from tabforge.llm.source_mixing import mix_sources
@@ -84,3 +85,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest rows of every fiftieth embedding."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
