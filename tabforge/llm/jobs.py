@@ -68,7 +68,7 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents less the multi-line passages that an earlier one holds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return without_repeated_chunks(docs).select("row.doc_id", "text", "n_lines", "n_removed")
+    return without_repeated_chunks(docs).select("row.doc_id", "kept.*")
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

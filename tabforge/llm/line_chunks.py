@@ -14,12 +14,22 @@ documents share makes one row per document, which adaptive execution can split.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("doc_id", "tag")  # a document: its id and the hash of its text
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` needs it for every element of an array.
+
+    A column that a lambda names may be replaced by its definition and computed anew for each element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def boundaries(lines: Column, marks: Column) -> Column:
     """First lines of all chunks but the first one; ``marks`` has the rolling hash at each line."""
     last = F.size(lines) - 2
@@ -27,17 +37,27 @@ def boundaries(lines: Column, marks: Column) -> Column:
     return F.when(last >= 2, inner).otherwise(F.array().cast("array<int>"))
 
 
-def with_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``lines`` of the column ``text``, and ``starts`` and ``ends`` of its chunks (lines counted from 0)."""
-    out = docs.withColumn("lines", F.split("text", "\n", -1))
-    out = out.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    out = out.withColumn("marks", F.transform("hashes", lambda h, i: F.xxhash64(h, F.get(F.col("hashes"), i + 1))))
-    out = out.withColumn("cuts", boundaries(F.col("lines"), F.col("marks")))
-    return out.withColumns({"starts": F.concat(F.array(F.lit(0)), "cuts"), "ends": F.concat("cuts", F.array(F.size("lines")))}).drop("hashes", "marks", "cuts")
+def line_chunks(text: Column) -> Column:
+    """The ``lines`` of a text, and ``starts`` and ``ends`` of its chunks (lines counted from 0)."""
+
+    def cut(lines: Column) -> Column:
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        marks = bind(hashes, lambda own: F.transform(own, lambda h, i: F.xxhash64(h, F.get(own, i + 1))))
+        cuts = bind(marks, lambda own: boundaries(lines, own))
+        return bind(cuts, lambda own: F.struct(lines.alias("lines"), F.concat(F.array(F.lit(0)), own).alias("starts"),
+                                               F.concat(own, F.array(F.size(lines))).alias("ends")))
 
+    return bind(F.split(text, "\n", -1), cut)
 
-def chunk_text(start: Column, end: Column) -> Column:
-    return F.array_join(F.slice(F.col("lines"), start + 1, end - start), "\n")
+
+def chunk_text(chunks: Column, number: Column) -> Column:
+    start, end = F.get(chunks["starts"], number), F.get(chunks["ends"], number)
+    return F.array_join(F.slice(chunks["lines"], start + 1, end - start), "\n")
+
+
+def chunk_hashes(chunks: Column) -> Column:
+    """Hash of each chunk; NULL for one of a single line."""
+    return F.transform(chunks["starts"], lambda start, k: F.when(F.get(chunks["ends"], k) - start > 1, F.xxhash64(chunk_text(chunks, k))))
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
@@ -45,43 +65,47 @@ def repeated_chunks(texts: DataFrame) -> DataFrame:
 
     The first chunk by doc_id, tag and position stays.
     """
-    cut = with_chunks(texts)
-    hashes = F.zip_with("starts", "ends", lambda start, end: F.when(end - start > 1, F.xxhash64(chunk_text(start, end))))
-    chunks = cut.select(*KEY, F.posexplode(hashes).alias("chunk", "hash")).filter("hash is not null")
+    chunks = texts.select(*KEY, F.posexplode(bind(line_chunks(F.col("text")), chunk_hashes)).alias("chunk", "hash")).filter("hash is not null")
     place = F.struct(*KEY, "chunk")
     groups = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = chunks.join(groups, "hash").groupBy(*KEY).agg(F.collect_set(F.struct("chunk", "hash", (place == F.col("first")).alias("is_first"))).alias("members"))
     members = members.select(*[F.col(k).alias(f"member_{k}") for k in KEY], "members")
     same = [F.col(k).eqNullSafe(F.col(f"member_{k}")) for k in KEY]
-    held = with_chunks(texts.join(members, same).select(*KEY, "text", "members").dropDuplicates(KEY))
-    held = held.select(*KEY, F.explode(F.transform("members", lambda m: F.struct(
-        m["chunk"].alias("chunk"), m["hash"].alias("hash"), m["is_first"].alias("is_first"),
-        chunk_text(F.get(F.col("starts"), m["chunk"]), F.get(F.col("ends"), m["chunk"])).alias("bytes")))).alias("m")).select(*KEY, "m.*")
+    held = bind(line_chunks(F.col("text")), lambda own: F.transform("members", lambda m: m.withField("bytes", chunk_text(own, m["chunk"]))))
+    held = texts.join(members, same).dropDuplicates(KEY).select(*KEY, F.explode(held).alias("m")).select(*KEY, "m.*")
     firsts = held.filter("is_first").select("hash", F.col("bytes").alias("first_bytes"))
     equal = held.filter("not is_first").join(firsts, "hash").filter(F.col("bytes") == F.col("first_bytes"))
     return equal.groupBy(*KEY).agg(F.array_sort(F.collect_set("chunk")).alias("gone"))
 
 
+def remaining_lines(chunks: Column, gone: Column) -> Column:
+    """The lines between the end of one removed chunk and the start of the next."""
+    begins = F.concat(F.array(F.lit(0)), F.transform(gone, lambda g: F.get(chunks["ends"], g)))
+    stops = F.concat(F.transform(gone, lambda g: F.get(chunks["starts"], g)), F.array(F.size(chunks["lines"])))
+    return F.flatten(F.zip_with(begins, stops, lambda a, b: F.slice(chunks["lines"], a + 1, b - a)))
+
+
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``row, text, n_lines, n_removed`` per row of ``docs``: the row as a struct, and its text without repeated chunks.
+    """``row, kept`` per row of ``docs``: the row as a struct, and its ``text`` without repeated chunks.
 
-    Of chunks with equal bytes the first one by doc_id stays, also within one document. A text from which nothing is
-    removed stays as it is, NULL and empty ones too; one that is removed wholly becomes empty. Rows with the same
-    doc_id and text are one document listed twice and are treated alike; a NULL doc_id sorts first.
+    ``kept`` also has ``n_lines`` of the text and how many were removed, ``n_removed``. Of chunks with equal bytes the
+    first one by doc_id stays, also within one document. A text from which nothing is removed stays as it is, NULL and
+    empty ones too; one that is removed wholly becomes empty. Rows with the same doc_id and text are one document listed
+    twice and are treated alike; a NULL doc_id sorts first.
     """
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("tag"))
-    gone = repeated_chunks(keyed.select("doc_id", "tag", "text")).select(*[F.col(k).alias(f"gone_{k}") for k in KEY], "gone")
-    joined = with_chunks(keyed.join(gone, [F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in KEY], "left"))
-    # What stays lies between the end of one removed chunk and the start of the next.
-    begins = F.concat(F.array(F.lit(0)), F.transform("gone", lambda g: F.get(F.col("ends"), g)))
-    stops = F.concat(F.transform("gone", lambda g: F.get(F.col("starts"), g)), F.array(F.size("lines")))
-    kept = F.flatten(F.zip_with(begins, stops, lambda a, b: F.slice(F.col("lines"), a + 1, b - a)))
-    joined = joined.select("row", "text", "gone", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), kept.alias("kept"))
-    return joined.select("row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
-                         "n_lines", F.when(F.col("gone").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept")).alias("n_removed"))
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("tag"), F.struct("*").alias("row"))
+    gone = repeated_chunks(docs.select("doc_id", F.xxhash64("text").alias("tag"), "text"))
+    joined = keyed.join(gone.select(*[F.col(k).alias(f"gone_{k}") for k in KEY], "gone"), [F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in KEY], "left")
+    text = F.col("row.text")
+    cleaned = bind(line_chunks(text), lambda own: bind(remaining_lines(own, F.col("gone")), lambda lines: F.struct(
+        F.array_join(lines, "\n").alias("text"), F.size(own["lines"]).alias("n_lines"), (F.size(own["lines"]) - F.size(lines)).alias("n_removed"))))
+    same = F.struct(text.alias("text"), F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0)).alias("n_lines"), F.lit(0).alias("n_removed"))
+    return joined.select("row", F.when(F.col("gone").isNull(), same).otherwise(cleaned).alias("kept"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with all their columns and ``text`` less its repeated chunks; rows left without text go."""
-    cleaned = without_repeated_chunks(docs).filter((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    cleaned = without_repeated_chunks(docs)
+    # Exploding instead of filtering: a filter would be moved below the removal and repeat it.
+    left = F.when((F.col("kept.n_removed") == 0) | (F.length(F.trim("kept.text")) > 0), F.array("kept.text")).otherwise(F.array().cast("array<string>"))
+    return cleaned.select("row", F.explode(left).alias("left")).select(F.col("row").withField("text", F.col("left")).alias("row")).select("row.*")
