@@ -94,7 +94,7 @@ def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def probability_jaccard(p: np.ndarray, q: np.ndarray) -> float:
     """Chance of equal draws for two distributions over the same shingles."""
-    with np.errstate(divide="ignore"):
+    with np.errstate(divide="ignore", invalid="ignore"):
         ratio = q / p
     order = np.argsort(ratio, kind="stable")
     p, q, ratio = p[order], q[order], ratio[order]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
-BUCKET_BYTES = 64 << 20  # text of a source whose documents are numbered in one task
+BUCKET_BYTES = 16 << 20  # text of a source whose documents are numbered in one task
 PERIOD = 1000  # least number of blocks after which the schedule repeats
 
 

@@ -187,7 +187,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max
 
 
 def text_scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    return np.concatenate([np.zeros(0), *[model.scores(*tokens_of(words)) for _, _, words in text_slices(texts, plain=True)]])
+    """Score of each text; 0 without words."""
+    parts = [np.zeros(0)]
+    for _, _, words in text_slices(texts, plain=True):
+        parts.append(np.where(np.diff(words.first) > 0, model.scores(*tokens_of(words)), 0.0))
+    return np.concatenate(parts)
 
 
 def lang_thresholds(model: ToxicityModel, langs: pa.Array) -> np.ndarray:
@@ -198,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, held_out, score, predicted, rejected`` for every row of ``docs`` (doc_id, text, lang).
 
     ``predicted`` is 1 from a score of 0.5 on; ``rejected`` applies the threshold of the row's language. A NULL text
-    counts as empty and gets the score of a text without words; a NULL or unknown language has the common threshold.
+    counts as empty; texts without words score 0; a NULL or unknown language has the common threshold.
     Repeated rows are scored alike; other columns are ignored.
     """
 
