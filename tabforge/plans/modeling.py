@@ -35,8 +35,8 @@ from tabforge.plans.extract import (
     role_fits,
 )
 from tabforge.session import data_tag, work_dir
-from tabforge.sources.store import code_version, complete, new_attempt, publish, published
-from tabforge.sources.tables import FEATURES, TARGETS, read_table, write_table
+from tabforge.sources.store import code_version, complete, input_state, new_attempt, publish, published
+from tabforge.sources.tables import FEATURES, ROLES, TARGETS, read_table, table_path, write_table
 
 FLAG_ROLES = ("flag_default_false", "flag_default_null")
 FEATURE_ROLES_ORDER = ("num", "num_model", "flag_default_false", "flag_default_null")
@@ -44,7 +44,8 @@ FEATURE_ROLES_ORDER = ("num", "num_model", "flag_default_false", "flag_default_n
 
 def modeling_paths(spark: SparkSession, data_dir: str, build: str | None = None) -> dict[str, str]:
     """Output folders for one input; the training table and its rules live in a build folder."""
-    base = work_dir(spark, "modeling", data_tag(data_dir) + "-" + code_version())
+    state = input_state(spark, [table_path(data_dir, t) for t in (FEATURES, ROLES, TARGETS)])
+    base = work_dir(spark, "modeling", f"{data_tag(data_dir)}-{state}-{code_version()}")
     build = build or published(spark, base + "/dataset") or base + "/dataset/none"
     return {
         "base": base,
@@ -174,7 +175,7 @@ def modeling_frame(spark: SparkSession, data_dir: str,
 
 
 def ensure_modeling_dataset(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Write the training table and its rules once per input and code version.
+    """Write the training table and its rules once per state of the input files and code version.
 
     Returns (training table path, rules path). A rerun after a stop rewrites both;
     a completed output is reused.

@@ -19,12 +19,13 @@ from tabforge.operators.rules import RuleSet, apply_rules, fit_rules, read_rule_
 from tabforge.plans.extract import ID_COLUMNS, KEY, control_extract
 from tabforge.session import data_tag, work_dir
 from tabforge.sources.records import read_json_with_schema, write_records
-from tabforge.sources.store import code_version, complete, new_attempt, publish, published
-from tabforge.sources.tables import BATCH, FEATURES, read_table
+from tabforge.sources.store import code_version, complete, input_state, new_attempt, publish, published
+from tabforge.sources.tables import BATCH, FEATURES, read_table, table_path
 
 
 def transform_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    base = work_dir(spark, "transform", data_tag(data_dir) + "-" + code_version())
+    state = input_state(spark, [table_path(data_dir, FEATURES)])
+    base = work_dir(spark, "transform", f"{data_tag(data_dir)}-{state}-{code_version()}")
     return {
         "base": base,
         "applied_values": base + "/applied/values",
@@ -41,7 +42,7 @@ def fit_transform(spark: SparkSession, df: DataFrame) -> RuleSet:
 
 
 def ensure_transform_rules(spark: SparkSession, data_dir: str) -> str:
-    """Fit and save the control month's rules once per input and code version; return their path.
+    """Fit and save the control month's rules once per state of the input files and code version; return their path.
 
     Each fit writes a fresh folder that is published when complete.
     """

@@ -8,6 +8,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 import tabforge
 
@@ -68,6 +69,16 @@ def code_version() -> str:
     return h.hexdigest()[:10]
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """Fingerprint of all files under ``paths`` (name, size, time of change): a build is reused only for the same input.
+
+    Spark lists the files in parallel and reads none of them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files")).first()
+    return hashlib.sha1(f"{row['n']} {row['files']}".encode()).hexdigest()[:10]
+
+
 POINTER = "published.txt"
 
 
@@ -87,5 +98,15 @@ def new_attempt(base: str) -> str:
 
 def publish(spark: SparkSession, base: str, attempt: str) -> None:
     """Make a finished build the current one: readers follow the pointer, so a build in
-    progress or an older one still being read is never overwritten or deleted."""
-    write_text(spark, base.rstrip("/") + "/" + POINTER, attempt.rstrip("/").rsplit("/", 1)[1])
+    progress or an older one still being read is never overwritten or deleted. The new
+    pointer is written beside the old one and replaces it in one step."""
+    pointer, jvm = base.rstrip("/") + "/" + POINTER, spark.sparkContext._jvm
+    fresh = f"{pointer}.{uuid.uuid4().hex[:12]}"
+    write_text(spark, fresh, attempt.rstrip("/").rsplit("/", 1)[1])
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (fresh, pointer))
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(source), fs.makeQualified(target), overwrite)
