@@ -88,15 +88,16 @@ def downsample(df: DataFrame, label: str, key: str, quotas: dict, seed: int = DE
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """About ``n`` rows: every row when there are at most ``n``, else a seeded Bernoulli sample.
+    """About ``n`` rows: every row when there are at most ``n``, else those with a low seeded hash.
 
-    Each row is kept independently with probability n / N (one counting pass), so the
-    output size is within a few standard deviations of n.
+    A row's hash decides with probability n / N, whatever the partitioning (one counting pass), so the output size is
+    within a few standard deviations of n and the same rows are kept on every run. Repeated rows go together.
     """
     total = df.count()
     if total <= n:
         return df
-    return df.sample(withReplacement=False, fraction=n / total, seed=seed)
+    row = F.xxhash64(F.lit(seed), *[F.col(c) for c in _scalar_columns(df)])
+    return df.filter(row / 2.0**64 + 0.5 < n / total)
 
 
 def class_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame:
