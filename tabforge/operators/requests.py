@@ -77,7 +77,11 @@ def parse_requests(df: DataFrame, payload: str = "payload", fields=REQUEST_FIELD
     generated code stays small and every value is computed once.
     """
     cols = df.columns
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(payload)))
+    # The parser stops after the first value. Wrapped in brackets and in an object, text behind it shows.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"p":'), F.col(payload), F.lit("}")))
+    single = inside.isNotNull() & F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    parsed = df.withColumn("_v", F.when(single, F.try_parse_json(F.col(payload))))
     vc = F.col("_v")
     kinds = parsed.select(
         "*",
