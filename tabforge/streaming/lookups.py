@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabforge.operators.latest import latest_rows
-from tabforge.sources.store import path_exists
 
 KEY = "customer_key"
 
@@ -40,29 +39,14 @@ def start_lookup_answers(spark: SparkSession, source: str, counts_path: str, out
 MONTH = "snapshot_month"
 
 
-def merge_delivery(spark: SparkSession, batch: DataFrame, current: str) -> None:
-    """Upsert one delivery into the current table keyed by (customer_key, snapshot_month).
+def add_delivery(batch: DataFrame, current: str) -> None:
+    """Add one delivery to the feature table, at the cost of the delivery alone.
 
-    Only the months the delivery touches are read and rewritten (dynamic partition
-    overwrite). The newest ``extracted_at`` wins, so an older version arriving late,
-    or a delivery applied twice, changes nothing. The merged months are checkpointed
-    to the shared checkpoint folder before they replace the old ones, so the rewrite
-    never reads the files it is replacing.
+    Nothing is rewritten: rows are appended by month, and readers take the newest version of each (see
+    :func:`read_current`). Versions that arrive late or twice change nothing there, so a stop at any moment and a
+    repeated delivery are harmless.
     """
-    cols = batch.columns
-    fresh = latest_rows(batch, [KEY, MONTH], "extracted_at")
-    months = [r[0] for r in fresh.select(MONTH).distinct().collect()]  # at most a few months per delivery
-    if not months:
-        return
-    merged = fresh
-    if path_exists(spark, current):
-        held = spark.read.parquet(current).filter(F.col(MONTH).isin(months)).select(*cols)
-        merged = latest_rows(held.unionByName(fresh), [KEY, MONTH], "extracted_at")
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH).parquet(current)
-    )
+    latest_rows(batch, [KEY, MONTH], "extracted_at").write.mode("append").partitionBy(MONTH).parquet(current)
 
 
 def start_snapshot_merge(spark: SparkSession, source: str, current: str, checkpoint: str,
@@ -75,7 +59,7 @@ def start_snapshot_merge(spark: SparkSession, source: str, current: str, checkpo
     stream = reader.parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(spark, batch, current)
+        add_delivery(batch, current)
 
     w = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -83,4 +67,10 @@ def start_snapshot_merge(spark: SparkSession, source: str, current: str, checkpo
 
 
 def read_current(spark: SparkSession, current: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(current).select(*columns)
+    """One row per customer and month: the one extracted last."""
+    return latest_rows(spark.read.parquet(current).select(*columns), [KEY, MONTH], "extracted_at")
+
+
+def compact(spark: SparkSession, current: str, target: str, columns: list[str]) -> None:
+    """Write the current rows to the new folder ``target``, to go on from there with fewer files."""
+    read_current(spark, current, columns).write.partitionBy(MONTH).parquet(target)

@@ -22,7 +22,8 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, key: str, day_c
     if path_exists(spark, path):
         days = [r[0] for r in rows.select(day_col).distinct().collect()]  # a few days per micro-batch
         if days:
-            held = spark.read.parquet(path).filter(F.col(day_col).isin(days)).select(key)
+            # The batch's own schema: a table whose first batches had no rows has no files to take one from.
+            held = spark.read.schema(batch.schema).parquet(path).filter(F.col(day_col).isin(days)).select(key)
             rows = rows.join(held, key, "left_anti")
     rows.write.mode("append").partitionBy(day_col).parquet(path)
 

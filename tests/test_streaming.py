@@ -53,7 +53,7 @@ def test_merge_keeps_newest_whatever_the_order(spark, tmp_path):
     run()
     _land(spark, older, SNAP_SCHEMA, src)
     run()
-    SL.merge_delivery(spark, spark.createDataFrame(older, SNAP_SCHEMA), cur)
+    SL.add_delivery(spark.createDataFrame(older, SNAP_SCHEMA), cur)
     got = {r["customer_key"]: r["balance"] for r in spark.read.parquet(cur).collect()}
     assert got == {1: 2.0, 2: 5.0, 3: 7.0}
 
