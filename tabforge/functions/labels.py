@@ -3,9 +3,9 @@
 A categorical value becomes the indicator ``enc_<column>_<label>``. The label is
 the value's text with ``+`` and ``$`` deleted and each space, ``.`` and ``-``
 turned into ``_``; other characters, accents included, stay, and NULL is written
-``None``. Within one column's ordered value list, a name equal (ignoring case) to
-an earlier one gets the suffix ``__2``, the next ``__3`` and so on, so no two
-indicators of a column can collide, even on case-insensitive stores.
+``None``. In the ordered value list, a name equal (ignoring case) to an earlier one
+gets the suffix ``__2``, the next ``__3`` and so on, so no two indicators can
+collide, even on case-insensitive stores.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.session import materialize
+
 # Characters rewritten in labels: the first three become "_", the last two are deleted.
 LABEL_FROM = " .-+$"
 LABEL_TO = "___"
@@ -25,21 +27,6 @@ def sanitized_label(value: Column) -> Column:
     return F.coalesce(F.translate(value, LABEL_FROM, LABEL_TO), F.lit(NULL_LABEL))
 
 
-def label_text(value: str | None) -> str:
-    """Driver-side twin of :func:`sanitized_label` for a single value."""
-    if value is None:
-        return NULL_LABEL
-    out = []
-    for ch in value:
-        if ch in " .-":
-            out.append("_")
-        elif ch in "+$":
-            continue
-        else:
-            out.append(ch)
-    return "".join(out)
-
-
 def with_indicator_names(
     df: DataFrame,
     col_name: str = "col_name",
@@ -48,35 +35,22 @@ def with_indicator_names(
     label: str = "label",
     name: str = "name",
 ) -> DataFrame:
-    """Add the label and the collision-free indicator name to a ranked value list.
-
-    ``df`` holds one row per (column, value) with a rank inside the column. The
-    suffix is decided by a window over (column, lower-cased name), so the work is
-    spread over all distinct names rather than one task per column.
-    """
-    base = F.concat(F.lit(PREFIX), F.col(col_name), F.lit("_"), F.col(label))
-    out = df.withColumn(label, sanitized_label(F.col(value))).withColumn("_base", base)
-    w = Window.partitionBy(F.col(col_name), F.lower(F.col("_base"))).orderBy(F.col(rank))
-    out = out.withColumn("_dup", F.row_number().over(w))
-    out = out.withColumn(
-        name,
-        F.when(F.col("_dup") == 1, F.col("_base")).otherwise(
-            F.concat(F.col("_base"), F.lit("__"), F.col("_dup").cast("string"))
-        ),
-    )
-    return out.drop("_base", "_dup")
-
-
-def indicator_names_local(column: str, values: list[str | None]) -> list[str]:
-    """Indicator names for one column's ranked values, computed on the driver.
+    """Add the label and the indicator name, unique ignoring case, to a ranked value list.
 
-    Used for vocabularies, which hold at most a fixed number of values per column.
+    ``df`` holds one row per (column, value) with a rank inside the column. Equal names are numbered in rank order.
+    A numbered name can still meet another value's own name (``a b``, ``a-b`` and ``a b--2``), also one of another
+    column; then the later value takes its next number, until all names differ. That is rare, so mostly one look
+    at the names suffices. Windows run over equal names, never over a whole column.
     """
-    seen: dict[str, int] = {}
-    names = []
-    for v in values:
-        base = f"{PREFIX}{column}_{label_text(v)}"
-        key = base.lower()
-        seen[key] = seen.get(key, 0) + 1
-        names.append(base if seen[key] == 1 else f"{base}__{seen[key]}")
-    return names
+    base, number = "_base", "_number"
+    order = [F.col(col_name), F.col(rank)]
+    named = df.withColumn(label, sanitized_label(F.col(value)))
+    named = named.withColumn(base, F.concat(F.lit(PREFIX), F.col(col_name), F.lit("_"), F.col(label)))
+    named = named.withColumn(number, F.row_number().over(Window.partitionBy(F.lower(F.col(base))).orderBy(*order)))
+    full = F.when(F.col(number) == 1, F.col(base)).otherwise(F.concat_ws("__", base, number))
+    named = materialize(named.withColumn(name, full))
+    taken = F.row_number().over(Window.partitionBy(F.lower(F.col(name))).orderBy(*order)) > 1
+    while not named.withColumn("_taken", taken).filter("_taken").isEmpty():
+        named = named.withColumn("_taken", taken).withColumn(number, F.col(number) + F.col("_taken").cast("int"))
+        named = materialize(named.withColumn(name, full).drop("_taken"))
+    return named.drop(base, number)

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tabforge.functions.labels import indicator_names_local, label_text
+from tabforge.functions.labels import with_indicator_names
 from tabforge.operators.rules import RuleSet, apply_rules, fit_rules
 from tabforge.operators.stats import filled_moments
 
@@ -23,16 +23,31 @@ def tiny(spark):
     return spark.createDataFrame(TINY, TINY_SCHEMA)
 
 
-def test_label_rule():
-    assert label_text("New York") == "New_York"
-    assert label_text("Plus+ 2.5-GB $") == "Plus_2_5_GB_"
-    assert label_text(None) == "None"
-    assert label_text("Éclair") == "Éclair"
+def names_of(spark, values):
+    """Indicator names of (column, value) pairs, ranked in the order given."""
+    rows = spark.createDataFrame([(c, v, i) for i, (c, v) in enumerate(values)], "col_name string, value string, rank int")
+    return [r["name"] for r in with_indicator_names(rows).orderBy("rank").collect()]
 
 
-def test_case_insensitive_collisions_get_suffixes():
-    names = indicator_names_local("tier", [None, "a b", "a-b", "A B"])
-    assert names == ["enc_tier_None", "enc_tier_a_b", "enc_tier_a_b__2", "enc_tier_A_B__3"]
+def test_label_rule(spark):
+    values = [("c", v) for v in ("New York", "Plus+ 2.5-GB $", None, "Éclair")]
+    assert names_of(spark, values) == ["enc_c_New_York", "enc_c_Plus_2_5_GB_", "enc_c_None", "enc_c_Éclair"]
+
+
+@pytest.mark.parametrize(("values", "names"), [
+    ([None, "a b", "a-b", "A B"], ["None", "a_b", "a_b__2", "A_B__3"]),
+    (["a b", "a-b", "a b--2"], ["a_b", "a_b__2", "a_b__2__2"]),
+    (["a b--2", "a b", "a-b"], ["a_b__2", "a_b", "a_b__3"]),
+])
+def test_equal_names_get_the_next_free_suffix(spark, values, names):
+    assert names_of(spark, [("t", v) for v in values]) == ["enc_t_" + n for n in names]
+
+
+def test_names_of_two_columns_never_meet(spark):
+    assert names_of(spark, [("a", "b_c"), ("a_b", "c")]) == ["enc_a_b_c", "enc_a_b_c__2"]
+    rows = spark.createDataFrame([("b_c", "c", "a b"), ("b_c", "c", "a-b"), ("x", "y", "a b--2")], "a string, a_b string, s string")
+    encoded = apply_rules(rows, fit_rules(spark, rows, ["a", "a_b", "s"], [])).select("enc").collect()
+    assert all(len(r["enc"]) == 7 and sum(r["enc"].values()) == 3 for r in encoded)
 
 
 def test_fit_on_tiny(spark, tiny):
