@@ -5,9 +5,9 @@ Flow for a label (``churned`` by default) on the model-ready training table:
 1. exact, repeatable stratified holdout of ceil(10%) and three stratified folds of the
    training rows (``operators.sampling``);
 2. grid search over learning rate {0.01, 0.1, 0.3} x leaf budget {10, 100, 200}: for each
-   candidate and fold a model is fitted on the other two folds; the tree count is chosen
-   on the held-out fold by AUC with patience 25 and the fold's accuracy is taken at that
-   count; candidates are ranked by mean accuracy (ties: smaller learning rate, fewer
+   candidate and fold a model is fitted on the other two folds, less a fifth of their rows
+   on which the tree count is chosen by AUC with patience 25; the fold itself is used only
+   to measure accuracy at that count; candidates are ranked by mean accuracy (ties: smaller learning rate, fewer
    leaves). The 27 fits run concurrently as separate Spark jobs;
 3. the best setting is refitted on all training rows with the mean chosen tree count;
 4. the holdout is scored, metrics and curves computed, and everything written as a
@@ -31,10 +31,11 @@ from tabforge.operators import metrics as M
 from tabforge.operators.boosting import (
     feature_vector,
     gbt,
+    prefix_accuracy,
     prefix_quality,
     score_rows,
+    split_gains,
     stop_point,
-    training_partitions,
 )
 from tabforge.operators.latest import one_row_per_key
 from tabforge.operators.rules import RuleSet
@@ -83,34 +84,34 @@ def model_frame(split: DataFrame, rs: RuleSet, label: str) -> DataFrame:
     )
 
 
-def _training_matrix(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """The feature matrix, partitioned by its size and kept for the many passes of boosting."""
-    n = frame.count()
-    return frame.repartition(training_partitions(spark, n)).persist(StorageLevel.MEMORY_AND_DISK)
+def _training_matrix(frame: DataFrame) -> DataFrame:
+    """The feature matrix in partitions of about equal size, kept for the many passes of boosting."""
+    return frame.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ---- search -----------------------------------------------------------------------
 
 
 def _fit_and_validate(data: DataFrame, lr: float, leaves: int, fold: int, max_trees: int, patience: int) -> dict:
-    """Fit on the other folds, pick the tree count on this fold, report its accuracy.
+    """Fit on the other folds, pick the tree count on rows held back from them, measure accuracy on this fold.
 
     Boosting stops once AUC has not improved for ``patience`` trees, so the forest is
     grown in stages (2 x patience trees first, doubled while the best prefix is within
     ``patience`` of the end). Trees are grown deterministically, so each stage's forest
     is an exact prefix of the next and the chosen count equals that of a full fit.
     """
-    train = data.filter((F.col("split") == "train") & (F.col("fold") != fold))
+    others = data.filter((F.col("split") == "train") & (F.col("fold") != fold))
+    held_back = F.pmod(F.xxhash64(F.lit(SEED), KEY), F.lit(5)) == 0
+    train, stop = others.filter(~held_back), others.filter(held_back)
     val = data.filter((F.col("split") == "train") & (F.col("fold") == fold))
     trees = min(max_trees, 2 * patience)
     while True:
         model = gbt(lr, leaves, trees, SEED).fit(train)
-        quality = prefix_quality(model, val)
-        k, auc = stop_point(quality, patience)
+        k, auc = stop_point(prefix_quality(model, stop), patience)
         if trees >= max_trees or k + patience <= trees:
             break
         trees = min(max_trees, 2 * trees)
-    acc = dict((q[0], q[2]) for q in quality).get(k)
+    acc = prefix_accuracy(model, k, val)
     return {"learning_rate": lr, "num_leaves": leaves, "fold": fold, "best_trees": k, "best_auc": auc,
             "accuracy": acc, "trees_fitted": len(model.trees)}
 
@@ -182,7 +183,7 @@ def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churn
     path = new_attempt(base)
     _, rules_path = ensure_modeling_dataset(spark, data_dir)
     rs = RuleSet.load(spark, rules_path)
-    data = _training_matrix(spark, model_frame(split_frame(spark, data_dir, label), rs, label))
+    data = _training_matrix(model_frame(split_frame(spark, data_dir, label), rs, label))
     results = grid_search(spark, data, parallelism=parallelism)
     cands = rank_candidates(results)
     best = cands[0]
@@ -200,7 +201,7 @@ def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churn
     write_text(spark, path + "/params.json", json.dumps(params))
     spark.createDataFrame(results).write.mode("overwrite").parquet(path + "/search_folds")
     spark.createDataFrame(cands).write.mode("overwrite").parquet(path + "/search")
-    ranking(spark, model, features_of(rs)).write.mode("overwrite").parquet(path + "/ranking")
+    ranking(spark, path + "/model", features_of(rs)).write.mode("overwrite").parquet(path + "/ranking")
     write_table(pred, path + "/predictions")
     saved = spark.read.parquet(path + "/predictions")
     holdout_metric_rows(spark, saved).write.mode("overwrite").parquet(path + "/metrics")
@@ -220,10 +221,11 @@ def _label_type(rs: RuleSet, label: str) -> str:
     return "bigint" if typ == "bigint" else "int"
 
 
-def ranking(spark: SparkSession, model: GBTClassificationModel, names: list[str]) -> DataFrame:
-    """``feature_nm, feature_importance, rank``: MLlib's gain importance, normalized to sum 1."""
-    imp = model.featureImportances.toArray().tolist()
-    rows = sorted(zip(names, [float(v) for v in imp]), key=lambda r: (-r[1], r[0]))
+def ranking(spark: SparkSession, model_path: str, names: list[str]) -> DataFrame:
+    """``feature_nm, feature_importance, rank``: each feature's share of the saved model's total split gain."""
+    gains = split_gains(spark, model_path)
+    total = sum(gains.values()) or 1.0
+    rows = sorted(((n, gains.get(i, 0.0) / total) for i, n in enumerate(names)), key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame(
         [(n, v, i) for i, (n, v) in enumerate(rows, start=1)], "feature_nm string, feature_importance double, rank int"
     )
@@ -275,7 +277,7 @@ def _fixed_fit(spark: SparkSession, data_dir: str, weighted: bool) -> DataFrame:
     """Learning rate 0.1, 100 trees, at most 100 leaves; optionally class-weighted."""
     rs = RuleSet.load(spark, ensure_modeling_dataset(spark, data_dir)[1])
     split = split_frame(spark, data_dir, "churned")
-    data = _training_matrix(spark, model_frame(split, rs, "churned"))
+    data = _training_matrix(model_frame(split, rs, "churned"))
     train = data.filter(F.col("split") == "train")
     wcol = None
     if weighted:

@@ -50,9 +50,9 @@ def test_depth_for_leaves():
 
 
 def test_stop_point_patience():
-    q = [(k, 0.5 + 0.01 * min(k, 5), 0.0) for k in range(1, 41)]
+    q = [(k, 0.5 + 0.01 * min(k, 5)) for k in range(1, 41)]
     assert stop_point(q, 25) == (5, pytest.approx(0.55))
-    q2 = [(1, None, 0.0), (2, 0.6, 0.0)]
+    q2 = [(1, None), (2, 0.6)]
     assert stop_point(q2, 25)[0] == 2
 
 
