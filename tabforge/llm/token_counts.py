@@ -4,7 +4,7 @@ A text's token count is the number of its symbols less the number of merges, so
 only merges are counted: a heap yields the adjacent pair of lowest rank, a linked
 list joins it, and the two new neighbour pairs enter the heap. A word costs
 ``n log n`` however long it is. The vocabulary's own normalizer and splitter cut
-text into words; each distinct word is merged once per task and looked up after.
+text into words; a worker merges each distinct word once and looks it up after.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000  # distinct words whose counts a task keeps; the store is emptied when full
+CACHED_WORDS = 1_000_000  # distinct words whose counts a worker keeps; the store is emptied when full
 # Blanks for str.split that the vocabulary's splitter takes for symbols.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -91,6 +92,12 @@ class TokenCounter:
         return len(parts) - 1 + sum(self.plain(p) for p in parts)
 
 
+@lru_cache(maxsize=1)
+def token_counter(vocabulary: str) -> TokenCounter:
+    """A worker's counter, kept from task to task with the words it knows."""
+    return TokenCounter(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, max_tokens: int = 2048) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every row of ``docs`` (doc_id, text).
 
@@ -99,7 +106,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, max_tokens: int = 2048) -> Da
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary)
+        counter = token_counter(vocabulary)
         for batch in batches:
             counts = [counter(t.as_py() or "") for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())],
