@@ -45,6 +45,10 @@ def numeric_profile(df: DataFrame, columns: list[str], ids: list[str] | None = N
         F.max(x).alias("max"),
         F.var_pop(x).alias("_vp"),
     )
+    if not ids:
+        # Without any rows, every column still has its row.
+        names = df.sparkSession.createDataFrame([(c,) for c in columns], "col_name string")
+        agg = names.join(agg, "col_name", "left").fillna(0, ["n_rows", "count"])
     return agg.select(
         *ids,
         "col_name",

@@ -21,7 +21,7 @@ from tabforge.plans.extract import CONTROL_MONTH, ID_COLUMNS, KEY, align_schemas
 from tabforge.plans.serving import accepted_rows, validated_requests
 from tabforge.session import data_tag, materialize, work_dir
 from tabforge.sources.records import write_csv
-from tabforge.sources.tables import BATCH, FEATURES, REQUESTS, read_table
+from tabforge.sources.tables import BATCH, FEATURES, REQUESTS, read_table, sql_session
 
 STATS = ["count", "mean", "stddev", "min", "max"]
 NUMERIC = ("double", "int", "bigint")
@@ -118,6 +118,20 @@ def compare_control_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_frames(spark, ctl, test, ID_COLUMNS, out)
 
 
+# December's customers by what became of them, as delivered.
+RETAINED_TEXT, CHURNED_TEXT = (
+    f"SELECT * FROM customer_snapshot WHERE snapshot_month = DATE'{CONTROL_MONTH}' "
+    f"AND customer_key IN (SELECT customer_key FROM customer_targets WHERE churned = {churned})"
+    for churned in (0, 1)
+)
+
+
+def compare_churned_to_retained(spark: SparkSession, data_dir: str, control: str = RETAINED_TEXT, test: str = CHURNED_TEXT) -> DataFrame:
+    """Retained customers (control) against churned ones (test), each side selected by a SQL text."""
+    out = work_dir(spark, "compare", data_tag(data_dir), "churned")
+    return compare_sql(sql_session(spark, data_dir, control, test), control, test, ID_COLUMNS, out)
+
+
 def compare_requests_to_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """December rows as delivered (control) against accepted scoring requests (test)."""
     snap = read_table(spark, data_dir, FEATURES)

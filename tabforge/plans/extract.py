@@ -238,6 +238,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("y") == 0).alias("n_neg"),
         F.count_if(F.col("y").isNull()).alias("n_null"),
     )
+    agg = spark.createDataFrame([(c,) for c in labels], "label string").join(agg, "label", "left").fillna(0)
     return agg.select(
         "label", "n_pos", "n_neg", "n_null",
         F.when(F.col("n_pos") > 0, F.col("n_neg") / F.col("n_pos")).alias("neg_pos_ratio"),

@@ -76,6 +76,23 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.approx_auc(log, GROUPS).select(*GROUPS, "n_pos", "n_neg", "auc")
 
 
+def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, positives and lift by score decile for each model version and month; decile 1 scores highest.
+
+    Deciles follow from running counts per distinct score, so equal scores share one and no group is sorted in one task.
+    """
+    known = score_log(spark, data_dir).filter(F.col("y_true").isNotNull() & F.col("score").isNotNull() & ~F.isnan("score"))
+    scores = M.cumulative_counts(known, MONTHLY).withColumn("own", F.col("pos") + F.col("neg"))
+    higher = F.col("cum_pos") + F.col("cum_neg") - F.col("own")
+    decile = (F.floor(10 * higher / (F.col("P") + F.col("N"))) + 1).cast("int")
+    base = F.max("P") / F.max(F.col("P") + F.col("N"))
+    out = scores.groupBy(*MONTHLY, decile.alias("decile")).agg(
+        F.sum("own").cast("bigint").alias("n_rows"), F.sum("pos").cast("bigint").alias("n_pos"),
+        (F.sum(F.col("score") * F.col("own")) / F.sum("own")).alias("mean_score"), base.alias("base"))
+    rate = F.col("n_pos") / F.col("n_rows")
+    return out.select(*MONTHLY, "decile", "n_rows", "n_pos", "mean_score", rate.alias("pos_rate"), F.when(F.col("base") > 0, rate / F.col("base")).alias("lift"))
+
+
 def score_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = F.col("y_true")
     agg = score_log(spark, data_dir).groupBy(*GROUPS).agg(
@@ -203,3 +220,19 @@ SCORE_PROFILE_BY_MONTH_SQL = (
     "count(score) AS n_scored, avg(score) AS mean, CASE WHEN count(score) >= 2 THEN stddev_samp(score) END AS stddev, "
     "min(score) AS min, max(score) AS max, avg(y_pred) AS share_pred_1 FROM " + _LOG + " GROUP BY 1, 2, 3"
 )
+
+SCORE_DECILE_LIFT_SQL = """
+WITH log AS (
+  SELECT DISTINCT score_id, model_name, model_version, CAST(date_trunc('month', scored_at) AS DATE) AS month, score, y_true
+  FROM score_log WHERE y_true IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY model_name, model_version, month ORDER BY score DESC) - 1 AS higher,
+    count(*) OVER (PARTITION BY model_name, model_version, month) AS n,
+    avg(y_true) OVER (PARTITION BY model_name, model_version, month) AS base
+  FROM log
+)
+SELECT model_name, model_version, month, CAST(1 + (10 * higher) // n AS INTEGER) AS decile, count(*) AS n_rows,
+  CAST(sum(y_true) AS BIGINT) AS n_pos, avg(score) AS mean_score, avg(y_true) AS pos_rate,
+  CASE WHEN max(base) > 0 THEN avg(y_true) / max(base) END AS lift
+FROM ranked GROUP BY 1, 2, 3, 4
+"""

@@ -11,7 +11,7 @@ from tabforge.operators.lookup import record_arrays, record_counts, record_json,
 from tabforge.operators.requests import REQUEST_FIELDS, parse_requests
 from tabforge.session import data_tag, work_dir
 from tabforge.sources.records import sample_record, scoring_records, write_records
-from tabforge.sources.tables import ACTIVITY, BATCH, LOOKUPS, REQUESTS, read_table, write_table
+from tabforge.sources.tables import ACTIVITY, BATCH, LOOKUPS, REQUESTS, read_table, sql_session, write_table
 
 HOUSE_ACCOUNT = 4990000017
 KEY = "customer_key"
@@ -35,6 +35,27 @@ def lookup_one_customer(spark: SparkSession, data_dir: str, customer_id: int = H
     return hit.select(F.col(KEY), F.col("activity_id"), record_json(acts).alias("record"))
 
 
+# Example of a lookup text; {cx} stands for the customer id.
+ACTIVITY_BY_TYPE = (
+    "SELECT activity_type, count(*) AS n_records, sum(amount) AS total, max(activity_ts) AS last_ts "
+    "FROM account_activity WHERE customer_key = {cx} GROUP BY activity_type"
+)
+
+
+def lookup_by_sql_text(spark: SparkSession, data_dir: str, text: str = ACTIVITY_BY_TYPE, customer_id: int = HOUSE_ACCOUNT) -> DataFrame:
+    """What a caller's SQL text selects for one customer id, also written as one JSON array of records.
+
+    The id is bound as a value and never becomes part of the text; anything but an integer is refused.
+    """
+    if type(customer_id) is not int:
+        raise TypeError("the customer id must be an integer")
+    found = sql_session(spark, data_dir, text).sql(text.replace("{cx}", ":cx"), args={"cx": customer_id})
+    records = found.select(F.to_json(F.struct("*")).alias("record")).agg(F.array_join(F.array_agg("record"), ",").alias("records"))
+    path = work_dir(spark, "lookup", data_tag(data_dir), "by_sql_text")
+    records.select(F.concat(F.lit("["), "records", F.lit("]"))).write.mode("overwrite").text(path)
+    return found
+
+
 def lookup_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup request with how many records its customer id has (0 for unknown or NULL ids)."""
     reqs = read_table(spark, data_dir, LOOKUPS)
@@ -142,3 +163,5 @@ def _ingest_sql() -> str:
 
 
 INGEST_SCORING_REQUESTS_SQL = _ingest_sql()
+
+LOOKUP_BY_SQL_TEXT_SQL = ACTIVITY_BY_TYPE.replace("{cx}", str(HOUSE_ACCOUNT))

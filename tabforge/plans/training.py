@@ -37,7 +37,7 @@ from tabforge.operators.boosting import (
     split_gains,
     stop_point,
 )
-from tabforge.operators.latest import one_row_per_key
+from tabforge.operators.latest import current_snapshot, one_row_per_key
 from tabforge.operators.rules import RuleSet
 from tabforge.operators.sampling import class_weights, downsample, sample_rows, stratified_split
 from tabforge.plans.modeling import (
@@ -48,7 +48,7 @@ from tabforge.plans.modeling import (
     modeling_paths,
 )
 from tabforge.sources.store import new_attempt, path_exists, publish, published, read_text, write_text
-from tabforge.sources.tables import BATCH, read_table, write_table
+from tabforge.sources.tables import BATCH, FEATURES, read_table, write_table
 
 KEY = "customer_key"
 LABELS = ["churned", "upgraded"]
@@ -343,6 +343,39 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(ensure_model_package(spark, data_dir, "churned") + "/metrics")
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Predicted probability against observed churn rate in score bins of equal width, empty ones included."""
+    edges = F.array(*[F.lit(b / n_bins) for b in range(1, n_bins)])
+    pred = train_evaluate_model(spark, data_dir).select("score", "y_true")
+    binned = pred.withColumn("bin", F.size(F.filter(edges, lambda edge: F.col("score") >= edge)))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.sum("y_true").alias("pos"), F.avg("score").alias("mean_score"))
+    bins = spark.range(n_bins).select(F.col("id").cast("int").alias("bin"))
+    return bins.join(counts, "bin", "left").select(
+        "bin", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"), F.coalesce("pos", F.lit(0)).cast("bigint").alias("n_pos"),
+        "mean_score", (F.col("pos") / F.col("n")).alias("churn_rate"))
+
+
+def validate_on_earlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of holdout customers on all their months, with the saved rules and model; metrics per month are written.
+
+    Customers with a training row, too, are left out: the model has seen them.
+    """
+    pkg = load_package(spark, ensure_model_package(spark, data_dir, "churned"))
+    trained = split_frame(spark, data_dir, "churned").filter(F.col("split") == "train").select(KEY)
+    held = pkg["predictions"].select(KEY, "y_true").join(trained, KEY, "left_anti")
+    months = current_snapshot(read_table(spark, data_dir, FEATURES).join(held.select(KEY).distinct(), KEY, "left_semi"))
+    rows = months.withColumn("row_id", F.struct(KEY, "snapshot_month"))
+    treated = apply_modeling_rules(rows, pkg["rules"], with_labels=False, key="row_id")
+    scored = score_rows(pkg["model"], treated.select("row_id", feature_vector(treated, pkg["params"]["features"]).alias("features")), ["row_id"])
+    out = scored.select("row_id.*", "score", "y_pred").join(held, KEY).select(KEY, "snapshot_month", F.col("y_true").cast("bigint").alias("y_true"), "score", "y_pred")
+    path, month = modeling_paths(spark, data_dir)["base"] + "/earlier_months", ["snapshot_month"]
+    write_table(out, path)
+    out = spark.read.parquet(path)
+    metrics = M.classification_metrics(M.confusion_counts(out, month), month).join(M.exact_auc(out, month).select(*month, "auc"), month)
+    write_table(metrics, path + "_metrics")
+    return out
+
+
 def model_package_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the package and rescore the holdout; both scores side by side."""
     path = ensure_model_package(spark, data_dir, "churned")

@@ -10,6 +10,8 @@ through, unseen categories get zeros in every indicator of their column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ def transform_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     }
 
 
-def fit_transform(spark: SparkSession, df: DataFrame) -> RuleSet:
-    """Fit the four rule sets on ``df``: strings categorical, numbers numeric, ids left out."""
-    cat, num = split_columns(df, exclude=ID_COLUMNS)
+def fit_transform(spark: SparkSession, df: DataFrame, exclude: Sequence[str] = ID_COLUMNS) -> RuleSet:
+    """Fit the four rule sets on ``df``: strings categorical, numbers numeric, ``exclude`` left out."""
+    cat, num = split_columns(df, exclude=list(exclude))
     return fit_rules(spark, df, cat, num, scale=True)
 
 
@@ -101,6 +103,31 @@ def transform_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*out.columns)
 
 
+PROBLEM_COLUMNS = (*ID_COLUMNS, "legacy_score")
+
+
+def rule_numbers(rules: RuleSet, exclude: Sequence[str]) -> dict[tuple[str, str, str | None], float | None]:
+    """(stage, column, value) -> number: 1 for a text used as fill, a vocabulary rank, a mean, mu or sigma."""
+    out: dict[tuple[str, str, str | None], float | None] = {}
+    out |= {("mode", c, fill): 1.0 for c, fill in rules.modes.items() if fill is not None}
+    out |= {("vocabulary", c, value): float(rank) for c, entries in rules.vocab.items() for rank, (value, _) in enumerate(entries, start=1)}
+    out |= {("mean", c, None): mean for c, mean in rules.means.items()}
+    out |= {(stage, c, None): moments[k] for c, moments in rules.scaler.items() for k, stage in enumerate(("mu", "sigma"))}
+    return {key: number for key, number in out.items() if key[1] not in exclude}
+
+
+def compare_refitted_rules(spark: SparkSession, data_dir: str, exclude: Sequence[str] = PROBLEM_COLUMNS) -> DataFrame:
+    """The saved December rules beside the same rules refitted on the new batch, to see whether a refit is due.
+
+    Both sides are rule tables, of at most 50 entries per column, so they are matched on the driver.
+    """
+    batch = one_row_per_key(read_table(spark, data_dir, BATCH), [KEY])
+    saved = rule_numbers(load_transform_rules(spark, data_dir), exclude)
+    refitted = rule_numbers(fit_transform(spark, batch, exclude), exclude)
+    rows = [(*key, saved.get(key), refitted.get(key)) for key in {**saved, **refitted}]
+    return spark.createDataFrame(rows, "stage string, col_name string, value string, saved double, refitted double")
+
+
 def missing_rule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved rules whose column the new batch lacks (reported, then skipped)."""
     rs = load_transform_rules(spark, data_dir)

@@ -30,6 +30,7 @@ def _norm(v, digits: int):
         v = float(v)
         if math.isnan(v):
             return None
+        v += abs(v) * 1e-12  # sums taken in another order may fall on either side of a half
         return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)

@@ -4,6 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tabforge.operators.requests import parse_requests
+from tabforge.operators.sampling import sample_rows
+from tabforge.streaming.sinks import append_new
 from tabforge.streaming import lookups as SL
 from tabforge.streaming import requests as SR
 
@@ -137,3 +140,21 @@ def test_scoring_stream_matches_batch_scoring(spark, tmp_path):
               score_rows(model, bt.select("customer_key", feature_vector(bt, names).alias("features")), ["customer_key"]).collect()}
     assert got[1]["score"] == direct[100] and got[2]["score"] == direct[101]
     assert all(0.0 <= r["score"] <= 1.0 and r["y_pred"] == int(r["score"] >= 0.5) for r in got.values())
+
+
+def test_sink_goes_on_after_a_first_batch_without_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "2027-01-05", "a"), (2, "2027-01-05", "b")], "request_id long, day string, v string")
+    path = f"{tmp_path}/table"
+    for batch in (rows.limit(0), rows.filter("request_id = 1"), rows.limit(0), rows, rows):
+        append_new(spark, batch, path, "request_id", "day")
+    assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == ["a", "b"]
+
+
+def test_sample_and_payload_rules_do_not_depend_on_layout(spark):
+    rows = spark.range(5000).withColumn("v", F.col("id") * 2)
+    kept = [sorted(r["id"] for r in sample_rows(rows.repartition(n), 1000, 7).collect()) for n in (1, 6)]
+    assert kept[0] == kept[1] and abs(len(kept[0]) - 1000) < 4 * 1000**0.5
+    # Payloads with text behind the object, made up for the test.
+    bad = ["{} x", "{}{}", "{},{}", "{}] x", "{}} x", '{"balance":1} y', '{"balance":1,"balance":2}']
+    parsed = parse_requests(spark.createDataFrame([(p,) for p in [*bad, "{}", ' {"balance":1}\n']], "payload string")).collect()
+    assert [r["reason"] for r in parsed] == ["not_json"] * len(bad) + [None, None]
