@@ -8,6 +8,8 @@ and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The tables of the workload, by role.
@@ -30,6 +32,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+TABLES = (FEATURES, ROLES, TARGETS, BATCH, ACTIVITY, SCORES, REQUESTS, LOOKUPS)
+
+
+def sql_session(spark: SparkSession, data_dir: str, *texts: str) -> SparkSession:
+    """A session of its own in which the tables that the SQL texts name are views; the caller's views stay as they are."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for name in TABLES:
+        if any(re.search(rf"\b{name}\b", text) for text in texts):
+            read_table(session, data_dir, name).createOrReplaceTempView(name)
+    return session
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table, replacing earlier output at ``path``.
 
