@@ -170,7 +170,7 @@ def exact_auc(df: DataFrame, groups: list[str], score: str = "score", y_true: st
 
 
 def approx_auc(df: DataFrame, groups: list[str], score: str = "score", y_true: str = "y_true",
-               n_bins: int = 1000, accuracy: int = 100000) -> DataFrame:
+               n_bins: int = 250, accuracy: int = 4000) -> DataFrame:
     """AUC from per-bin counts, within 0.5 * (1/n_bins + 2/accuracy) of the exact value.
 
     Bins are cut at each group's approximate negative-score quantiles, and every cut

@@ -90,8 +90,9 @@ def compare_frames(spark: SparkSession, ctl: DataFrame, test: DataFrame, drop: l
         test_counts = value_counts(test, cat)
         top = vocabulary_table(ctl_counts)
         vocab = spark.createDataFrame(top.collect(), top.schema)  # at most 50 per column
-    pc = _side_profile(ctl, num, vocab, ctl_counts)
-    pt = _side_profile(test, num, vocab, test_counts)
+    # One row per column or indicator; the result and the files below use them.
+    pc = materialize(_side_profile(ctl, num, vocab, ctl_counts))
+    pt = materialize(_side_profile(test, num, vocab, test_counts))
     out = pc.select("col_name", *[F.col(s).alias(f"ctl_{s}") for s in STATS]).join(
         pt.select("col_name", *[F.col(s).alias(f"test_{s}") for s in STATS]), "col_name", "full"
     )

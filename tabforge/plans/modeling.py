@@ -207,7 +207,7 @@ def modeling_rules(spark: SparkSession, data_dir: str) -> RuleSet:
 
 
 def training_checks(train: DataFrame, targets: DataFrame, rs: RuleSet, skip: tuple[str, ...] = ("legacy_score",)) -> DataFrame:
-    """``check_name, n_failing, passed`` for the training table, in one pass plus two key joins."""
+    """``check_name, n_failing, passed`` for the training table, in one pass and one join of keys."""
     rc = _roles(rs)
     scalar = [c for c in train.columns if c != "enc" and c not in skip]
     types = dict(column_types(train))
@@ -225,14 +225,15 @@ def training_checks(train: DataFrame, targets: DataFrame, rs: RuleSet, skip: tup
     non_binary = F.exists(F.map_values("enc"), lambda v: ~v.isin(0, 1))
     for c in binary_cols:
         non_binary = non_binary | ~F.coalesce(F.col(c).isin(0, 1), F.lit(False))
-    per_key = train.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows are checked where they are read; only four numbers per key are shuffled.
+    per_key = train.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(null_cell).alias("null_cell"), F.count_if(non_binary).alias("non_binary")
+    )
     keys = targets.select(KEY).distinct().withColumn("_t", F.lit(True))
-    j = train.join(per_key, KEY, "left").join(keys, KEY, "left")
-    agg = j.agg(
-        F.count_if(null_cell).alias("null_cell"),
-        F.count_if(non_binary).alias("non_binary"),
-        F.count_if(F.col("_n") > 1).alias("repeated_key"),
-        F.count_if(F.col("_t").isNull()).alias("no_target"),
+    agg = per_key.join(keys, KEY, "left").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("null_cell", "non_binary")],
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("repeated_key"),
+        F.coalesce(F.sum(F.when(F.col("_t").isNull(), F.col("_n"))), F.lit(0)).alias("no_target"),
     )
     names = ["null_cell", "non_binary", "repeated_key", "no_target"]
     cells = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_failing")) for n in names])

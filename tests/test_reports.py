@@ -1,12 +1,14 @@
 """Reports and lookups that take a caller's SQL text, account activity features, refitted rules."""
 
+import datetime as dt
 import json
+import math
 
 import pytest
 from oracle import assert_same, duck
 
 from tabforge.operators.rules import RuleSet
-from tabforge.plans import activity, compare, monitoring, serving, transform
+from tabforge.plans import activity, compare, monitoring, serving, stability, transform
 from tabforge.session import data_tag, work_dir
 
 
@@ -71,3 +73,23 @@ def test_saved_rules_follow_their_input(spark, sf0001, tmp_path):
     features.filter("customer_key % 2 = 0").write.mode("overwrite").parquet(path)
     second = transform.ensure_transform_rules(spark, str(tmp_path))
     assert second != first and RuleSet.load(spark, second).means != RuleSet.load(spark, first).means
+
+
+def test_stability_index_of_made_up_months(spark):
+    june, july = dt.date(2026, 6, 1), dt.date(2026, 7, 1)
+    control, test = [float(v) for v in range(1, 21)] + [None], [1.0] * 5 + [19.5, float("nan"), None]
+    rows = spark.createDataFrame([(m, v) for m, vs in ((june, control), (july, test)) for v in vs], "snapshot_month date, x double")
+    counts = stability.monthly_counts(rows, ["x"], "double")
+    cuts = {r["snapshot_month"]: r["cuts"] for r in stability.tenths(counts).collect()}
+    assert sorted(cuts[june]) == [2.0 * k for k in range(1, 10)]
+    assert sorted(cuts[july]) == [1.0] * 8 + [19.5]
+    binned = spark.createDataFrame([(june, "x", b, c, t) for b, c, t in ((0, 2, 1), (1, 2, 3), (2, 0, 0))], "ctl_month date, col_name string, bin int, ctl long, test long")
+    (row,) = stability.stability_index(binned).collect()
+    assert row["test_month"] == july and row["psi"] == pytest.approx(-0.25 * math.log(0.5) + 0.25 * math.log(1.5))
+
+
+def test_stability_covers_every_month_and_feature(spark, sf0001):
+    rows = stability.population_stability_by_month(spark, sf0001).collect()
+    months, columns = {r["test_month"] for r in rows}, {r["col_name"] for r in rows}
+    assert len(months) == 6 and dt.date(2027, 1, 1) in months and len(rows) == 6 * len(columns)
+    assert {"balance", "segment", "legacy_score"} <= columns and all(r["psi"] >= 0 for r in rows)
