@@ -81,7 +81,7 @@ def parse_requests(df: DataFrame, payload: str = "payload", fields=REQUEST_FIELD
     alone = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
     inside = F.try_parse_json(F.concat(F.lit('{"p":'), F.col(payload), F.lit("}")))
     single = inside.isNotNull() & F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
-    parsed = df.withColumn("_v", F.when(single, F.try_parse_json(F.col(payload))))
+    parsed = df.withColumns({"_v": F.try_parse_json(F.col(payload)), "_single": single})
     vc = F.col("_v")
     kinds = parsed.select(
         "*",
@@ -89,14 +89,14 @@ def parse_requests(df: DataFrame, payload: str = "payload", fields=REQUEST_FIELD
         *[F.schema_of_variant(F.variant_get(vc, _path(f), "variant")).alias(_kind(f)) for f, _ in fields],
     )
     checked = kinds.select(
-        *cols, "_v", "_root", *[_field_ok(vc, f, t).alias(_ok(f)) for f, t in fields]
+        *cols, "_v", "_single", "_root", *[_field_ok(vc, f, t).alias(_ok(f)) for f, t in fields]
     )
     bad_field = F.lit(None).cast("string")
     for f, _ in reversed(fields):
         bad_field = F.when(~F.col(_ok(f)), F.lit(f)).otherwise(bad_field)
     is_object = F.coalesce(F.col("_root").startswith("OBJECT<"), F.lit(False))
     reason = (
-        F.when(vc.isNull(), F.lit("not_json"))
+        F.when(vc.isNull() | ~F.col("_single"), F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
         .when(bad_field.isNotNull(), F.concat(F.lit("bad_type:"), bad_field))
     )

@@ -66,10 +66,12 @@ def start_transform(spark: SparkSession, source: str, rules: RuleSet, out: str,
     fields = [f for f, _ in REQUEST_FIELDS]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ok = _parsed(batch).filter(F.col("accepted")).select(REQUEST_KEY, "customer_key", *fields, DAY)
+        parsed = _parsed(batch).persist()  # a filter on uncached rows would repeat the parsing
+        ok = parsed.filter(F.col("accepted")).select(REQUEST_KEY, "customer_key", *fields, DAY)
         done = apply_rules(ok.select(*fields, REQUEST_KEY, "customer_key", DAY), rules)
         rows = done.select(REQUEST_KEY, "customer_key", *fields, "enc", "scl", DAY)
         append_new(spark, rows, out, REQUEST_KEY, DAY)
+        parsed.unpersist()
 
     return _start(request_stream(spark, source, files_per_batch), each, checkpoint, available_now)
 
@@ -80,12 +82,13 @@ def start_scoring(spark: SparkSession, source: str, rules: RuleSet, model, featu
     fields = [f for f, _ in REQUEST_FIELDS]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ok = _parsed(batch).filter(F.col("accepted")).persist()
+        parsed = _parsed(batch).persist()
+        ok = parsed.filter(F.col("accepted"))
         treated = apply_modeling_rules(ok.select(REQUEST_KEY, *fields), rules, with_labels=False, key=REQUEST_KEY)
         x = treated.select(REQUEST_KEY, feature_vector(treated, features).alias("features"))
         scored = score_rows(model, x, [REQUEST_KEY])
         rows = ok.select(REQUEST_KEY, "customer_key", DAY).join(scored, REQUEST_KEY)
         append_new(spark, rows.select(REQUEST_KEY, "customer_key", "score", "y_pred", DAY), out, REQUEST_KEY, DAY)
-        ok.unpersist()
+        parsed.unpersist()
 
     return _start(request_stream(spark, source, files_per_batch), each, checkpoint, available_now)
