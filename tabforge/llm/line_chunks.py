@@ -3,13 +3,15 @@
 A text is cut into chunks of whole lines where its content says so: a rolling hash
 over pairs of line hashes marks a boundary wherever it is smaller than its two
 neighbours. Lines added or removed elsewhere don't move these boundaries, so a
-shared passage is cut alike in every document. Every chunk has at least two lines
-(a text of one line is one chunk and is left alone). Chunks whose hash occurs more
-than once are compared byte by byte with the first one, and equal ones are removed.
-
-Only hashes are grouped over all chunks, with partial results per task, and texts
-travel only to documents with repeated chunks; a passage that a third of all
-documents share makes one row per document, which adaptive execution can split.
+long shared passage is cut alike in every document. Every chunk has at least two
+lines (a text of one line is one chunk and is left alone). A short passage may hold
+no whole chunk, and a long one has edges outside its chunks, so every two neighbouring
+lines are looked up as well. Passages, that is chunks and pairs, whose hash occurs more
+than once are compared byte by byte with the first one, and lines of equal ones go.
+
+Only hashes are grouped over all passages, with partial results per task. Texts are
+dealt out by document once, for the comparison and for the removal; a passage that a
+third of all documents share makes one row per document, which adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -50,61 +52,77 @@ def line_chunks(text: Column) -> Column:
     return bind(F.split(text, "\n", -1), cut)
 
 
-def chunk_text(chunks: Column, number: Column) -> Column:
-    start, end = F.get(chunks["starts"], number), F.get(chunks["ends"], number)
-    return F.array_join(F.slice(chunks["lines"], start + 1, end - start), "\n")
+def passage_text(lines: Column, passage: Column) -> Column:
+    return F.array_join(F.slice(lines, passage["start"] + 1, passage["end"] - passage["start"]), "\n")
+
+
+def line_pairs(lines: Column) -> Column:
+    """``start`` and ``end`` of every two neighbouring lines; blank lines between them belong to the pair."""
+    filled = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    pairs = bind(filled, lambda own: F.transform(own, lambda i, k: F.struct(i.alias("start"), (F.get(own, k + 1) + 1).alias("end"))))
+    return F.filter(pairs, lambda pair: pair["end"].isNotNull())
 
 
-def chunk_hashes(chunks: Column) -> Column:
-    """Hash of each chunk; NULL for one of a single line."""
-    return F.transform(chunks["starts"], lambda start, k: F.when(F.get(chunks["ends"], k) - start > 1, F.xxhash64(chunk_text(chunks, k))))
+def passages(chunks: Column) -> Column:
+    """``start``, ``end`` and ``hash`` of each chunk of several lines and of each pair of lines."""
+    whole = F.filter(F.arrays_zip(chunks["starts"].alias("start"), chunks["ends"].alias("end")), lambda chunk: chunk["end"] - chunk["start"] > 1)
+    return F.transform(F.array_union(whole, line_pairs(chunks["lines"])), lambda p: F.struct(
+        p["start"].alias("start"), p["end"].alias("end"), F.xxhash64(passage_text(chunks["lines"], p)).alias("hash")))
 
 
-def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """Chunks to remove from each of ``texts`` (doc_id, tag, text): ``doc_id, tag, gone`` with chunk numbers in order.
+def repeated_lines(keyed: DataFrame) -> DataFrame:
+    """Lines to remove from each document of ``keyed`` (doc_id, tag, row): ``doc_id, tag, gone`` with line numbers.
 
-    The first chunk by doc_id, tag and position stays.
+    The first of equal passages by doc_id, tag and position stays, also where the next one overlaps it.
     """
-    chunks = texts.select(*KEY, F.posexplode(bind(line_chunks(F.col("text")), chunk_hashes)).alias("chunk", "hash")).filter("hash is not null")
-    place = F.struct(*KEY, "chunk")
-    groups = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    members = chunks.join(groups, "hash").groupBy(*KEY).agg(F.collect_set(F.struct("chunk", "hash", (place == F.col("first")).alias("is_first"))).alias("members"))
+    found = keyed.select(*KEY, F.explode(bind(line_chunks(F.col("row.text")), passages)).alias("p")).select(*KEY, "p.*")
+    place = F.struct(*KEY, "start", "end")
+    groups = found.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("tag") == F.col("first.tag")) & (F.col("first.end") > F.col("start"))
+    member = F.struct("start", "end", "hash", (place == F.col("first")).alias("is_first"), F.when(overlaps, F.col("first.end")).otherwise(F.col("start")).alias("begin"))
+    members = found.join(groups, "hash").groupBy(*KEY).agg(F.collect_set(member).alias("members"))
     members = members.select(*[F.col(k).alias(f"member_{k}") for k in KEY], "members")
-    same = [F.col(k).eqNullSafe(F.col(f"member_{k}")) for k in KEY]
-    held = bind(line_chunks(F.col("text")), lambda own: F.transform("members", lambda m: m.withField("bytes", chunk_text(own, m["chunk"]))))
-    held = texts.join(members, same).dropDuplicates(KEY).select(*KEY, F.explode(held).alias("m")).select(*KEY, "m.*")
-    firsts = held.filter("is_first").select("hash", F.col("bytes").alias("first_bytes"))
-    equal = held.filter("not is_first").join(firsts, "hash").filter(F.col("bytes") == F.col("first_bytes"))
-    return equal.groupBy(*KEY).agg(F.array_sort(F.collect_set("chunk")).alias("gone"))
+    joined = keyed.join(members, [F.col(k).eqNullSafe(F.col(f"member_{k}")) for k in KEY])
+
+    def held(own: Callable[[Column], Column]) -> DataFrame:
+        # Binding the whole row keeps its columns, so that this join and the removal share one exchange of the texts.
+        lines = bind(F.col("row"), lambda row: F.split(row["text"], "\n", -1))
+        texts = bind(lines, lambda lines: F.transform(F.filter("members", own), lambda m: m.withField("bytes", passage_text(lines, m))))
+        return joined.select(*KEY, F.explode(texts).alias("m")).select(*KEY, "m.*")
+
+    # A document listed twice gives its first passages twice.
+    firsts = held(lambda m: m["is_first"]).groupBy("hash").agg(F.min("bytes").alias("first_bytes"))
+    equal = held(lambda m: ~m["is_first"]).join(firsts, "hash").filter(F.col("bytes") == F.col("first_bytes"))
+    spans = equal.groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    return spans.select(*KEY, F.flatten(F.transform("spans", lambda s: F.sequence(s["begin"], s["end"] - 1))).alias("gone"))
 
 
-def remaining_lines(chunks: Column, gone: Column) -> Column:
-    """The lines between the end of one removed chunk and the start of the next."""
-    begins = F.concat(F.array(F.lit(0)), F.transform(gone, lambda g: F.get(chunks["ends"], g)))
-    stops = F.concat(F.transform(gone, lambda g: F.get(chunks["starts"], g)), F.array(F.size(chunks["lines"])))
-    return F.flatten(F.zip_with(begins, stops, lambda a, b: F.slice(chunks["lines"], a + 1, b - a)))
+def remaining_lines(lines: Column, gone: Column) -> Column:
+    """The lines whose numbers aren't in ``gone``."""
+    kept = F.array_except(F.transform(lines, lambda _, i: i), gone)
+    return F.transform(kept, lambda i: F.get(lines, i))
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``row, kept`` per row of ``docs``: the row as a struct, and its ``text`` without repeated chunks.
+    """``row, kept`` per row of ``docs``: the row as a struct, and its ``text`` without repeated passages of several lines.
 
-    ``kept`` also has ``n_lines`` of the text and how many were removed, ``n_removed``. Of chunks with equal bytes the
+    ``kept`` also has ``n_lines`` of the text and how many were removed, ``n_removed``. Of passages with equal bytes the
     first one by doc_id stays, also within one document. A text from which nothing is removed stays as it is, NULL and
     empty ones too; one that is removed wholly becomes empty. Rows with the same doc_id and text are one document listed
     twice and are treated alike; a NULL doc_id sorts first.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("tag"), F.struct("*").alias("row"))
-    gone = repeated_chunks(docs.select("doc_id", F.xxhash64("text").alias("tag"), "text"))
+    gone = repeated_lines(keyed)
     joined = keyed.join(gone.select(*[F.col(k).alias(f"gone_{k}") for k in KEY], "gone"), [F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in KEY], "left")
     text = F.col("row.text")
-    cleaned = bind(line_chunks(text), lambda own: bind(remaining_lines(own, F.col("gone")), lambda lines: F.struct(
-        F.array_join(lines, "\n").alias("text"), F.size(own["lines"]).alias("n_lines"), (F.size(own["lines"]) - F.size(lines)).alias("n_removed"))))
+    cleaned = bind(F.split(text, "\n", -1), lambda own: bind(remaining_lines(own, F.col("gone")), lambda lines: F.struct(
+        F.array_join(lines, "\n").alias("text"), F.size(own).alias("n_lines"), (F.size(own) - F.size(lines)).alias("n_removed"))))
     same = F.struct(text.alias("text"), F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0)).alias("n_lines"), F.lit(0).alias("n_removed"))
     return joined.select("row", F.when(F.col("gone").isNull(), same).otherwise(cleaned).alias("kept"))
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with all their columns and ``text`` less its repeated chunks; rows left without text go."""
+    """The rows of ``docs`` with all their columns and ``text`` less its repeated passages; rows left without text go."""
     cleaned = without_repeated_chunks(docs)
     # Exploding instead of filtering: a filter would be moved below the removal and repeat it.
     left = F.when((F.col("kept.n_removed") == 0) | (F.length(F.trim("kept.text")) > 0), F.array("kept.text")).otherwise(F.array().cast("array<string>"))

@@ -91,6 +91,28 @@ def test_repeats_within_a_text_and_repeated_rows(spark):
     assert got[0] == got[1] and got[0][1] >= 20 and got[2] == ("None", 0)
 
 
+def test_short_shared_passages_go_from_the_middle_of_texts(spark):
+    rows = []
+    for n in range(2, 9):
+        for copy in range(12):
+            shared = [f"s{n} {i}" for i in range(n)]
+            rows.append((100 * n + copy, lines(*[f"{n} {copy} a{i}" for i in range(copy)], "before", *shared, "after", *[f"{n} {copy} b{i}" for i in range(5)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.row.doc_id: r.kept for r in without_repeated_chunks(docs).collect()}
+    for doc_id, text in rows:
+        own = text.split("\n")
+        left = [line for line in own if doc_id % 100 == 0 or not line.startswith("line s")]
+        # The lines beside the passage are the same in all copies, so they belong to it.
+        left = [line for line in left if doc_id % 100 == 0 or line not in ("line before", "line after")]
+        assert got[doc_id].text == "\n".join(left) and got[doc_id].n_removed == len(own) - len(left)
+
+
+def test_first_copy_stays_where_copies_overlap_and_blank_lines_are_no_passage(spark):
+    rows = [(1, "a\na\na\na\nb"), (2, "c\n\n\nd\n\n\ne"), (3, "x\nc\n\n\nd\ny"), (4, "z\n\ne\n\nv")]
+    got = {r.row.doc_id: r.kept.text for r in without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "a\na\nb", 2: rows[1][1], 3: "x\ny", 4: rows[3][1]}
+
+
 def test_masks_fit_around_any_two_substitutions():
     for a in range(STRETCH):
         for b in range(a):
