@@ -4,7 +4,8 @@ A leaked test item may have a few words replaced, which breaks every long exact
 match. A spaced seed hashes only some positions of a short stretch of words, so
 replaced words at the ignored positions don't matter. The two masks below are
 chosen together: in every stretch of 13 words with up to two replaced, at least
-one mask fits somewhere without touching them. Seeds of documents are joined with
+one mask fits somewhere without touching them. Shorter items have masks of their own,
+which fit around as many replaced words as their length allows. Seeds of documents are joined with
 the seeds of the test items, and around each hit the words are compared one by
 one; a stretch of 13 words with at least 80 % equal makes a leak.
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +35,26 @@ HITS_AT_ONCE = 1 << 17
 
 
 class Items(NamedTuple):
-    """Test items as one run of word hashes, and the sorted seeds of each mask with their positions in it."""
+    """Test items as one run of word hashes, and the sorted seeds of each mask with their positions in it.
+
+    ``seeds`` has (mask, table that rules out most seeds, seeds, positions) for every mask that an item needs.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
-    seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    seeds: list[tuple[str, np.ndarray, np.ndarray, np.ndarray]]
+
+
+def masks_for(size: int) -> tuple[str, ...]:
+    """Masks of which one fits around any substitutions allowed in an item of ``size`` words.
+
+    A short item is cut into two parts more than words may be replaced, so that two parts at least stay whole.
+    """
+    if size >= STRETCH:
+        return MASKS
+    parts = np.array_split(np.arange(size), size - math.ceil(EQUAL * size) + 2)
+    used = [{*a.tolist(), *b.tolist()} for a, b in combinations(parts, 2)]
+    return tuple(dict.fromkeys("".join("01"[k in own] for k in range(size)).strip("0") for own in used))
 
 
 def seeds_of(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -56,21 +73,26 @@ def index_items(texts: list[str]) -> Items:
         parts.append(words.hashes)
         sizes.append(np.diff(words.first))
     hashes, first = np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, int), *sizes]))]).astype(np.int64)
-    seeds = []
-    for mask in MASKS:
+    seeds, lengths = [], np.minimum(np.diff(first), STRETCH)
+    wanted: dict[str, list[int]] = {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        for mask in masks_for(length):
+            wanted.setdefault(mask, []).append(length)
+    for mask, own in wanted.items():
         found = seeds_of(hashes, mask)
         at = np.arange(len(found))
-        inside = np.searchsorted(first, at, side="right") == np.searchsorted(first, at + len(mask) - 1, side="right")
+        item = np.searchsorted(first, at, side="right")
+        inside = (item == np.searchsorted(first, at + len(mask) - 1, side="right")) & np.isin(lengths[item - 1], own)
         at = at[inside][np.argsort(found[inside], kind="stable")]
         table = np.zeros(1 << TABLE_BITS, bool)
         table[found[at] >> np.uint64(64 - TABLE_BITS)] = True
-        seeds.append((table, found[at], at))
+        seeds.append((mask, table, found[at], at))
     return Items(hashes, first, seeds)
 
 
 def seed_hits(words: Words, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of (word of a document, word of an item) at which a mask finds equal seeds, in bounded portions."""
-    for mask, (table, seeds, positions) in zip(MASKS, items.seeds):
+    for mask, table, seeds, positions in items.seeds:
         own = seeds_of(words.hashes, mask)
         at = np.flatnonzero(table[own >> np.uint64(64 - TABLE_BITS)])
         low, high = np.searchsorted(seeds, own[at]), np.searchsorted(seeds, own[at], side="right")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -138,3 +139,18 @@ def test_leaks_with_substituted_words(spark):
     clean = drop_leaks(docs, tests)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 6, 8, 9]
     assert find_leaks(docs, tests.filter(F.lit(False))).count() == 0 and drop_leaks(docs, tests.filter(F.lit(False))).count() == 9
+
+
+def test_short_items_are_found_with_any_substitutions_allowed(spark):
+    items, texts, expected = [], [], set()
+    for size in range(1, 13):
+        words, wrong = [f"i{size}x{k}" for k in range(size)], size // 5
+        items.append((size, " ".join(words)))
+        for n in (wrong, wrong + 1):
+            for gone in combinations(range(size), n):
+                if n == wrong:
+                    expected.add((len(texts), size, size - n, size))
+                texts.append((len(texts), " ".join(["before", *("other" if k in gone else w for k, w in enumerate(words)), "after"])))
+    docs = spark.createDataFrame([*texts, (-1, items[6][1]), (-2, "none")], "doc_id long, text string").repartition(3)
+    tests = spark.createDataFrame([*items, (99, "!")], "item_id long, text string")
+    assert {tuple(r) for r in find_leaks(docs, tests).collect()} == expected | {(-1, 7, 7, 7)}
