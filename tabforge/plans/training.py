@@ -7,8 +7,8 @@ Flow for a label (``churned`` by default) on the model-ready training table:
 2. grid search over learning rate {0.01, 0.1, 0.3} x leaf budget {10, 100, 200}: for each
    candidate and fold a model is fitted on the other two folds, less a fifth of their rows
    on which the tree count is chosen by AUC with patience 25; the fold itself is used only
-   to measure accuracy at that count; candidates are ranked by mean accuracy (ties: smaller learning rate, fewer
-   leaves). The 27 fits run concurrently as separate Spark jobs;
+   to measure accuracy at that count; candidates are ranked by mean accuracy (ties: smaller
+   learning rate, fewer leaves). All 27 fits read the same binned rows and grow together;
 3. the best setting is refitted on all training rows with the mean chosen tree count;
 4. the holdout is scored, metrics and curves computed, and everything written as a
    model package folder (model, parameters, ranking, metrics, predictions, search).
@@ -20,26 +20,16 @@ the indicator map expanded in vocabulary order.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators import metrics as M
-from tabforge.operators.boosting import (
-    feature_vector,
-    gbt,
-    prefix_accuracy,
-    prefix_quality,
-    score_rows,
-    split_gains,
-    stop_point,
-)
+from tabforge.operators.boosting import BinnedTable, Model, binned_table, feature_layout, fit_models, score_rows
 from tabforge.operators.latest import current_snapshot, one_row_per_key
 from tabforge.operators.rules import RuleSet
 from tabforge.operators.sampling import class_weights, downsample, sample_rows, stratified_split
+from tabforge.operators.trees import Fit
 from tabforge.plans.modeling import (
     apply_modeling_rules,
     build_modeling_dataset,
@@ -59,6 +49,8 @@ PATIENCE = 25
 HOLDOUT_SHARE = 0.1
 N_FOLDS = 3
 SEED = 1928
+ELIMINATION_TREES = 40
+ELIMINATION_LEAVES = 16
 DOWNSAMPLE_QUOTAS = {1: 20, 0: 40}
 SAMPLE_ROWS = 1_000_000
 
@@ -76,54 +68,43 @@ def split_frame(spark: SparkSession, data_dir: str, label: str = "churned") -> D
     return stratified_split(df, label, KEY, HOLDOUT_SHARE, SEED, N_FOLDS)
 
 
-def model_frame(split: DataFrame, rs: RuleSet, label: str) -> DataFrame:
-    """``customer_key, label, features, split, fold`` (label as double)."""
-    names = features_of(rs)
-    return split.select(
-        KEY, F.col(label).cast("double").alias("label"), feature_vector(split, names).alias("features"), "split", "fold"
-    )
-
-
-def _training_matrix(frame: DataFrame) -> DataFrame:
-    """The feature matrix in partitions of about equal size, kept for the many passes of boosting."""
-    return frame.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
+def binned_training_rows(split: DataFrame, rs: RuleSet, label: str, weighted: bool = False) -> BinnedTable:
+    """The training rows with all features binned; the indicators of one column are kept together.
 
+    A row's part is twice its fold, plus 1 for the fifth of rows that may only stop boosting.
+    """
+    held_back = F.pmod(F.xxhash64(F.lit(SEED), KEY), F.lit(5)) == 0
+    train = split.filter(F.col("split") == "train").withColumn("part", 2 * F.col("fold") + held_back.cast("int"))
+    codes = [names for names in ([n for _, n in entries] for entries in rs.vocab.values()) if names]
+    indicators = {n for names in codes for n in names}
+    layout = feature_layout(train, [n for n in features_of(rs) if n not in indicators], codes)
+    if weighted:
+        train = class_weights(train, label)
+    return binned_table(train, layout, label=label, weight="weight" if weighted else None)
 
-# ---- search -----------------------------------------------------------------------
 
+def _parts(folds: list[int], kinds: tuple[int, ...] = (0, 1)) -> frozenset[int]:
+    return frozenset(2 * f + kind for f in folds for kind in kinds)
 
-def _fit_and_validate(data: DataFrame, lr: float, leaves: int, fold: int, max_trees: int, patience: int) -> dict:
-    """Fit on the other folds, pick the tree count on rows held back from them, measure accuracy on this fold.
 
-    Boosting stops once AUC has not improved for ``patience`` trees, so the forest is
-    grown in stages (2 x patience trees first, doubled while the best prefix is within
-    ``patience`` of the end). Trees are grown deterministically, so each stage's forest
-    is an exact prefix of the next and the chosen count equals that of a full fit.
-    """
-    others = data.filter((F.col("split") == "train") & (F.col("fold") != fold))
-    held_back = F.pmod(F.xxhash64(F.lit(SEED), KEY), F.lit(5)) == 0
-    train, stop = others.filter(~held_back), others.filter(held_back)
-    val = data.filter((F.col("split") == "train") & (F.col("fold") == fold))
-    trees = min(max_trees, 2 * patience)
-    while True:
-        model = gbt(lr, leaves, trees, SEED).fit(train)
-        k, auc = stop_point(prefix_quality(model, stop), patience)
-        if trees >= max_trees or k + patience <= trees:
-            break
-        trees = min(max_trees, 2 * trees)
-    acc = prefix_accuracy(model, k, val)
-    return {"learning_rate": lr, "num_leaves": leaves, "fold": fold, "best_trees": k, "best_auc": auc,
-            "accuracy": acc, "trees_fitted": len(model.trees)}
+# ---- search -----------------------------------------------------------------------
 
 
-def grid_search(spark: SparkSession, data: DataFrame, *, learning_rates=LEARNING_RATES, leaf_budgets=LEAF_BUDGETS,
-                n_folds: int = N_FOLDS, max_trees: int = MAX_TREES, patience: int = PATIENCE,
-                parallelism: int | None = None) -> list[dict]:
-    """One result per (candidate, fold); fits run concurrently."""
-    tasks = [(lr, lv, f) for lr in learning_rates for lv in leaf_budgets for f in range(n_folds)]
-    workers = parallelism or max(1, min(len(tasks), spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(lambda t: _fit_and_validate(data, t[0], t[1], t[2], max_trees, patience), tasks))
+def grid_search(table: BinnedTable, *, learning_rates=LEARNING_RATES, leaf_budgets=LEAF_BUDGETS,
+                n_folds: int = N_FOLDS, max_trees: int = MAX_TREES, patience: int = PATIENCE, dropout: float = 0.0,
+                progress: str | None = None) -> list[dict]:
+    """One result per (candidate, fold): the tree count chosen by AUC, and the accuracy on the fold at that count."""
+    settings = [(lr, leaves, fold) for lr in learning_rates for leaves in leaf_budgets for fold in range(n_folds)]
+    fits = []
+    for lr, leaves, fold in settings:
+        others = [f for f in range(n_folds) if f != fold]
+        fits.append(Fit(lr, leaves, _parts(others, (0,)), _parts(others, (1,)), _parts([fold]), max_trees, patience, dropout, seed=SEED))
+    results = []
+    for (lr, leaves, fold), model in zip(settings, fit_models(table, fits, progress=progress)):
+        best = model.forest.history[model.forest.best - 1]
+        results.append({"learning_rate": lr, "num_leaves": leaves, "fold": fold, "best_trees": model.forest.best,
+                        "best_auc": best["stop_auc"], "accuracy": best["accuracy"], "trees_fitted": len(model.forest.trees)})
+    return results
 
 
 def rank_candidates(results: list[dict]) -> list[dict]:
@@ -172,8 +153,11 @@ def holdout_metric_rows(spark: SparkSession, pred: DataFrame) -> DataFrame:
 
 
 def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churned", name: str | None = None,
-                         parallelism: int | None = None) -> str:
-    """Train and write the model package for ``label`` once per input and code version."""
+                         search: dict | None = None) -> str:
+    """Train and write the model package for ``label`` once per input, name and code version.
+
+    ``search`` overrides settings of :func:`grid_search`. Trees grown so far are stored beside the packages, so a run after a stop goes on from there.
+    """
     name = name or f"{label}_gbt"
     base = package_path(spark, data_dir, name)
     current = published(spark, base)
@@ -183,25 +167,27 @@ def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churn
     path = new_attempt(base)
     _, rules_path = ensure_modeling_dataset(spark, data_dir)
     rs = RuleSet.load(spark, rules_path)
-    data = _training_matrix(model_frame(split_frame(spark, data_dir, label), rs, label))
-    results = grid_search(spark, data, parallelism=parallelism)
+    split = split_frame(spark, data_dir, label).persist()
+    table = binned_training_rows(split, rs, label)
+    results = grid_search(table, progress=base + "/search-trees.json", **(search or {}))
     cands = rank_candidates(results)
     best = cands[0]
-    train = data.filter(F.col("split") == "train")
-    model = gbt(best["learning_rate"], best["num_leaves"], best["trees"], SEED).fit(train)
-    hold = data.filter(F.col("split") == "holdout")
+    final = Fit(best["learning_rate"], best["num_leaves"], _parts(range(N_FOLDS)), trees=best["trees"], seed=SEED)
+    model = fit_models(table, [final], progress=base + "/final-trees.json")[0]
+    table.release()
+    hold = split.filter(F.col("split") == "holdout").withColumn("label", F.col(label))
     pred = score_rows(model, hold, [KEY, "label"]).select(
         KEY, F.col("label").cast(_label_type(rs, label)).alias("y_true"), "score", "y_pred"
     )
-    model.write().overwrite().save(path + "/model")
+    model.save(spark, path + "/model.json")
     rs.save(spark, path + "/rules")
     params = {"name": name, "label": label, "learning_rate": best["learning_rate"], "num_leaves": best["num_leaves"],
-              "max_depth": model.getMaxDepth(), "n_trees": best["trees"], "seed": SEED, "patience": PATIENCE,
+              "n_trees": best["trees"], "seed": SEED, "patience": PATIENCE,
               "features": features_of(rs)}
     write_text(spark, path + "/params.json", json.dumps(params))
     spark.createDataFrame(results).write.mode("overwrite").parquet(path + "/search_folds")
     spark.createDataFrame(cands).write.mode("overwrite").parquet(path + "/search")
-    ranking(spark, path + "/model", features_of(rs)).write.mode("overwrite").parquet(path + "/ranking")
+    ranking(spark, model, features_of(rs)).write.mode("overwrite").parquet(path + "/ranking")
     write_table(pred, path + "/predictions")
     saved = spark.read.parquet(path + "/predictions")
     holdout_metric_rows(spark, saved).write.mode("overwrite").parquet(path + "/metrics")
@@ -210,7 +196,7 @@ def ensure_model_package(spark: SparkSession, data_dir: str, label: str = "churn
     M.roc_points(M.cumulative_counts(saved, [], score="y_pred"), []).write.mode("overwrite").parquet(path + "/roc_pred")
     M.pr_points(M.cumulative_counts(saved, [], score="y_pred"), []).write.mode("overwrite").parquet(path + "/pr_pred")
     M.confusion_matrix(M.confusion_counts(saved, []), []).write.mode("overwrite").parquet(path + "/confusion")
-    data.unpersist()
+    split.unpersist()
     write_text(spark, path + "/_PACKAGE_DONE", "complete")
     publish(spark, base, path)
     return path
@@ -221,11 +207,11 @@ def _label_type(rs: RuleSet, label: str) -> str:
     return "bigint" if typ == "bigint" else "int"
 
 
-def ranking(spark: SparkSession, model_path: str, names: list[str]) -> DataFrame:
-    """``feature_nm, feature_importance, rank``: each feature's share of the saved model's total split gain."""
-    gains = split_gains(spark, model_path)
+def ranking(spark: SparkSession, model: Model, names: list[str]) -> DataFrame:
+    """``feature_nm, feature_importance, rank``: each feature's share of the model's total split gain."""
+    gains = model.gains()
     total = sum(gains.values()) or 1.0
-    rows = sorted(((n, gains.get(i, 0.0) / total) for i, n in enumerate(names)), key=lambda r: (-r[1], r[0]))
+    rows = sorted(((n, gains[n] / total) for n in names), key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame(
         [(n, v, i) for i, (n, v) in enumerate(rows, start=1)], "feature_nm string, feature_importance double, rank int"
     )
@@ -234,7 +220,7 @@ def ranking(spark: SparkSession, model_path: str, names: list[str]) -> DataFrame
 def load_package(spark: SparkSession, path: str) -> dict:
     """Reload a package without the training data: model, rules, parameters and tables."""
     return {
-        "model": GBTClassificationModel.load(path + "/model"),
+        "model": Model.load(spark, path + "/model.json"),
         "rules": RuleSet.load(spark, path + "/rules"),
         "params": json.loads(read_text(spark, path + "/params.json")),
         "ranking": spark.read.parquet(path + "/ranking"),
@@ -273,31 +259,69 @@ def sample_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _fixed_fit(spark: SparkSession, data_dir: str, weighted: bool) -> DataFrame:
-    """Learning rate 0.1, 100 trees, at most 100 leaves; optionally class-weighted."""
+def eliminate_features(table: BinnedTable, names: list[str], *, n_folds: int = N_FOLDS, trees: int = ELIMINATION_TREES,
+                       leaves: int = ELIMINATION_LEAVES, learning_rate: float = 0.1) -> list[dict]:
+    """Rounds of halving: the features of each round and their mean AUC over the folds, each left out once.
+
+    The half (rounded up) with the largest share of split gain goes on, ties to the smaller name, until one is left.
+    All rounds read the same binned rows; a round only narrows the features that may be split.
+    """
+    rounds, kept = [], sorted(names)
+    while kept:
+        folds = [Fit(learning_rate, leaves, _parts([f for f in range(n_folds) if f != fold]), test=_parts([fold]), trees=trees,
+                     features=frozenset(kept), seed=SEED) for fold in range(n_folds)]
+        models = fit_models(table, folds)
+        aucs = [m.forest.history[-1]["test_auc"] for m in models]
+        known = [a for a in aucs if a is not None]  # a fold without both classes has no AUC
+        rounds.append({"round": len(rounds) + 1, "n_features": len(kept), "mean_auc": sum(known) / len(known) if known else None, "features": kept})
+        if len(kept) == 1:
+            break
+        gains = [m.gains() for m in models]
+        share = {n: sum(g[n] / (sum(g.values()) or 1.0) for g in gains) for n in kept}
+        kept = sorted(sorted(kept, key=lambda n: (-share[n], n))[: (len(kept) + 1) // 2])
+    return rounds
+
+
+def select_features_by_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, the last round that used it and whether the best round did; sizes and AUC of the rounds are written."""
     rs = RuleSet.load(spark, ensure_modeling_dataset(spark, data_dir)[1])
-    split = split_frame(spark, data_dir, "churned")
-    data = _training_matrix(model_frame(split, rs, "churned"))
-    train = data.filter(F.col("split") == "train")
-    wcol = None
-    if weighted:
-        train = class_weights(train, "label")
-        wcol = "weight"
-    model = gbt(0.1, 100, 100, SEED, wcol).fit(train)
-    hold = data.filter(F.col("split") == "holdout")
-    return score_rows(model, hold, [KEY, "label"]).select(
-        KEY, F.col("label").cast("bigint").alias("y_true"), "score", "y_pred"
-    )
+    split = split_frame(spark, data_dir, "churned").persist()
+    table = binned_training_rows(split, rs, "churned")
+    rounds = eliminate_features(table, features_of(rs))
+    table.release()
+    split.unpersist()
+    summary = spark.createDataFrame([(r["round"], r["n_features"], r["mean_auc"]) for r in rounds], "round int, n_features int, mean_auc double")
+    write_table(summary, new_attempt(modeling_paths(spark, data_dir)["base"] + "/elimination"))
+    best = max(rounds, key=lambda r: (r["mean_auc"] or 0.0, -r["n_features"]))
+    rows = [(n, max(r["round"] for r in rounds if n in r["features"]), n in best["features"]) for n in rounds[0]["features"]]
+    return spark.createDataFrame(rows, "feature_nm string, last_round int, selected boolean")
+
+
+def _fixed_fit(spark: SparkSession, data_dir: str, weighted: bool = False, dropout: float = 0.0) -> DataFrame:
+    """Learning rate 0.1, 100 trees, at most 100 leaves; optionally class-weighted or with left-out trees."""
+    rs = RuleSet.load(spark, ensure_modeling_dataset(spark, data_dir)[1])
+    split = split_frame(spark, data_dir, "churned").persist()
+    table = binned_training_rows(split, rs, "churned", weighted)
+    model = fit_models(table, [Fit(0.1, 100, _parts(range(N_FOLDS)), dropout=dropout, seed=SEED)])[0]
+    table.release()
+    split.unpersist()
+    hold = split.filter(F.col("split") == "holdout")
+    return score_rows(model, hold, [KEY, "churned"]).select(KEY, F.col("churned").cast("bigint").alias("y_true"), "score", "y_pred")
 
 
 def train_gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fixed_fit(spark, data_dir, weighted=False)
+    return _fixed_fit(spark, data_dir)
 
 
 def train_weighted_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fixed_fit(spark, data_dir, weighted=True)
 
 
+def train_dropout_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As train_gbt_classifier, each round fitted as if a tenth of the earlier trees were absent."""
+    return _fixed_fit(spark, data_dir, dropout=0.1)
+
+
 def train_evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout predictions of the tuned churn model (the package is written on first use)."""
     return spark.read.parquet(ensure_model_package(spark, data_dir, "churned") + "/predictions")
@@ -366,7 +390,7 @@ def validate_on_earlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
     months = current_snapshot(read_table(spark, data_dir, FEATURES).join(held.select(KEY).distinct(), KEY, "left_semi"))
     rows = months.withColumn("row_id", F.struct(KEY, "snapshot_month"))
     treated = apply_modeling_rules(rows, pkg["rules"], with_labels=False, key="row_id")
-    scored = score_rows(pkg["model"], treated.select("row_id", feature_vector(treated, pkg["params"]["features"]).alias("features")), ["row_id"])
+    scored = score_rows(pkg["model"], treated, ["row_id"])
     out = scored.select("row_id.*", "score", "y_pred").join(held, KEY).select(KEY, "snapshot_month", F.col("y_true").cast("bigint").alias("y_true"), "score", "y_pred")
     path, month = modeling_paths(spark, data_dir)["base"] + "/earlier_months", ["snapshot_month"]
     write_table(out, path)
@@ -382,10 +406,8 @@ def model_package_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     # A fresh session: the package is read back with nothing cached from training.
     spark = spark.newSession()
     pkg = load_package(spark, path)
-    rs = pkg["rules"]
     split = split_frame(spark, data_dir, "churned").filter(F.col("split") == "holdout")
-    hold = model_frame(split, rs, "churned")
-    rescored = score_rows(pkg["model"], hold, [KEY]).select(KEY, F.col("score").alias("score_loaded"))
+    rescored = score_rows(pkg["model"], split, [KEY]).select(KEY, F.col("score").alias("score_loaded"))
     saved = pkg["predictions"].select(KEY, F.col("score").alias("score_saved"))
     # Repeated keys carry equal features and so equal scores; pair them once each.
     return saved.join(rescored.dropDuplicates([KEY]), KEY, "left").select(KEY, "score_saved", "score_loaded")
@@ -394,10 +416,7 @@ def model_package_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_frame(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Score rows of a feature extract with a saved package: modeling treatment, then the model."""
     pkg = load_package(spark, path)
-    rs = pkg["rules"]
-    treated = apply_modeling_rules(df, rs, with_labels=False)
-    x = treated.select(KEY, feature_vector(treated, pkg["params"]["features"]).alias("features"))
-    return score_rows(pkg["model"], x, [KEY])
+    return score_rows(pkg["model"], apply_modeling_rules(df, pkg["rules"], with_labels=False), [KEY])
 
 
 def batch_score_new_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,15 +98,18 @@ def new_attempt(base: str) -> str:
 
 def publish(spark: SparkSession, base: str, attempt: str) -> None:
     """Make a finished build the current one: readers follow the pointer, so a build in
-    progress or an older one still being read is never overwritten or deleted. The new
-    pointer is written beside the old one and replaces it in one step."""
-    pointer, jvm = base.rstrip("/") + "/" + POINTER, spark.sparkContext._jvm
-    fresh = f"{pointer}.{uuid.uuid4().hex[:12]}"
-    write_text(spark, fresh, attempt.rstrip("/").rsplit("/", 1)[1])
+    progress or an older one still being read is never overwritten or deleted."""
+    replace_text(spark, base.rstrip("/") + "/" + POINTER, attempt.rstrip("/").rsplit("/", 1)[1])
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file beside the old one, then put it in its place in one step: readers see either."""
+    jvm, fresh = spark.sparkContext._jvm, f"{path}.{uuid.uuid4().hex[:12]}"
+    write_text(spark, fresh, text)
     rename = jvm.org.apache.hadoop.fs.Options.Rename
     overwrite = spark.sparkContext._gateway.new_array(rename, 1)
     overwrite[0] = rename.OVERWRITE
-    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (fresh, pointer))
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (fresh, path))
     fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     files.rename(fs.makeQualified(source), fs.makeQualified(target), overwrite)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabforge.operators.boosting import feature_vector, score_rows
+from tabforge.operators.boosting import Model, score_rows
 from tabforge.operators.requests import REQUEST_FIELDS, parse_requests
 from tabforge.operators.rules import RuleSet, apply_rules
 from tabforge.plans.modeling import apply_modeling_rules
@@ -76,8 +76,8 @@ def start_transform(spark: SparkSession, source: str, rules: RuleSet, out: str,
     return _start(request_stream(spark, source, files_per_batch), each, checkpoint, available_now)
 
 
-def start_scoring(spark: SparkSession, source: str, rules: RuleSet, model, features: list[str], out: str,
-                  checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+def start_scoring(spark: SparkSession, source: str, rules: RuleSet, model: Model, out: str, checkpoint: str,
+                  available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Score each accepted request with saved modeling rules and a trained model; append scores."""
     fields = [f for f, _ in REQUEST_FIELDS]
 
@@ -85,8 +85,7 @@ def start_scoring(spark: SparkSession, source: str, rules: RuleSet, model, featu
         parsed = _parsed(batch).persist()
         ok = parsed.filter(F.col("accepted"))
         treated = apply_modeling_rules(ok.select(REQUEST_KEY, *fields), rules, with_labels=False, key=REQUEST_KEY)
-        x = treated.select(REQUEST_KEY, feature_vector(treated, features).alias("features"))
-        scored = score_rows(model, x, [REQUEST_KEY])
+        scored = score_rows(model, treated, [REQUEST_KEY])
         rows = ok.select(REQUEST_KEY, "customer_key", DAY).join(scored, REQUEST_KEY)
         append_new(spark, rows.select(REQUEST_KEY, "customer_key", "score", "y_pred", DAY), out, REQUEST_KEY, DAY)
         parsed.unpersist()

@@ -1,18 +1,18 @@
-"""Model-ready table on dirty data, feature vectors, tree-prefix scores and a learnable fixture."""
+"""Model-ready table on dirty data, feature codes and a small model package."""
 
-import math
 import os
-import random
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from tabforge.operators.boosting import depth_for_leaves, feature_vector, gbt, prefix_margins, stop_point
-from tabforge.operators.metrics import exact_auc
-from tabforge.plans.modeling import build_modeling_dataset, check_training_table, feature_names, modeling_rules
+from tabforge.operators.boosting import feature_values, score_rows
+from tabforge.operators.latest import one_row_per_key
+from tabforge.operators.trees import Layout
+from tabforge.plans import training
+from tabforge.plans.modeling import apply_modeling_rules, build_modeling_dataset, check_training_table, feature_names, modeling_rules
 from tabforge.plans.training import features_of
+from tabforge.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -45,46 +45,35 @@ def test_check_training_table_runs(spark, odd_dir):
     assert rows["null_cell"]["n_failing"] == 0 and rows["non_binary"]["passed"]
 
 
-def test_depth_for_leaves():
-    assert [depth_for_leaves(v) for v in (10, 100, 200)] == [3, 6, 7]
-
-
-def test_stop_point_patience():
-    q = [(k, 0.5 + 0.01 * min(k, 5)) for k in range(1, 41)]
-    assert stop_point(q, 25) == (5, pytest.approx(0.55))
-    q2 = [(1, None), (2, 0.6)]
-    assert stop_point(q2, 25)[0] == 2
-
-
 @pytest.fixture(scope="module")
-def learnable(spark):
-    # Rows are made up: the label depends on x1 and on one indicator.
-    rnd = random.Random(3)
-    rows = []
-    for i in range(600):
-        x1, x2 = rnd.random(), rnd.random()
-        cat = rnd.choice(["a", "b"])
-        p = 1 / (1 + math.exp(-(6 * x1 - 3 + (1.5 if cat == "a" else -1.5))))
-        rows.append((i, x1, x2, {"enc_c_a": int(cat == "a"), "enc_c_b": int(cat == "b")}, float(rnd.random() < p)))
-    df = spark.createDataFrame(rows, "k bigint, x1 double, x2 double, enc map<string,int>, label double")
-    return df.select("k", "label", feature_vector(df, ["x1", "enc_c_a", "x2", "enc_c_b"]).alias("features"))
-
-
-def test_feature_vector_order(learnable):
-    r = learnable.select(vector_to_array("features").alias("a")).first()["a"]
-    assert len(r) == 4 and r[1] + r[3] == 1.0
-
-
-def test_learnable_fixture_and_prefix_scores(spark, learnable):
-    train = learnable.filter(F.col("k") % 5 != 0)
-    hold = learnable.filter(F.col("k") % 5 == 0)
-    model = gbt(0.1, 10, 20, 1928).fit(train)
-    scored = model.transform(hold).select(
-        F.col("label").cast("int").alias("y_true"), vector_to_array("probability")[1].alias("score"),
-        vector_to_array("rawPrediction")[1].alias("raw"), "k",
-    )
-    assert exact_auc(scored, []).first()["auc"] > 0.75
-    m = prefix_margins(model, hold, ["k"]).filter(F.col("trees") == 20)
-    last = sorted(r["margin"] for r in m.collect())
-    raw = sorted(r["raw"] for r in scored.collect())
-    assert last == pytest.approx(raw, abs=1e-9)
+def package(spark, sf0001):
+    """A whole package from the smallest tables, tuned on few trees."""
+    search = {"learning_rates": [0.3], "leaf_budgets": [4, 8], "max_trees": 6, "patience": 3}
+    return training.load_package(spark, training.ensure_model_package(spark, sf0001, "churned", name="few_trees", search=search))
+
+
+def test_package_from_training_to_both_scores(spark, sf0001, package):
+    held = package["predictions"].toPandas()
+    expected = training.stratified_holdout_split(spark, sf0001).filter("split = 'holdout'").toPandas()
+    assert sorted(held["customer_key"]) == sorted(expected["customer_key"]) and held["y_true"].sum() == expected["churned"].sum()
+    split = training.split_frame(spark, sf0001, "churned").filter("split = 'holdout'")
+    again = {r["customer_key"]: r["score"] for r in score_rows(package["model"], split, ["customer_key"]).collect()}
+    assert all(again[k] == s for k, s in zip(held["customer_key"], held["score"]))
+    assert package["params"]["n_trees"] == len(package["model"].forest.trees)
+    assert {r["feature_nm"] for r in package["ranking"].collect()} == set(package["params"]["features"])
+
+
+def test_new_month_is_scored_by_the_saved_rules(spark, sf0001, package):
+    batch = one_row_per_key(read_table(spark, sf0001, "scoring_batch"), ["customer_key"])
+    treated = apply_modeling_rules(batch, package["rules"], with_labels=False)
+    assert "app_sessions" not in treated.columns and treated.filter(F.col("fax_opt_in") != 0).count() == 0
+    scores = score_rows(package["model"], treated, ["customer_key"]).toPandas()
+    assert len(scores) == batch.count() and scores["score"].between(0, 1).all()
+    assert ((scores["score"] >= 0.5) == (scores["y_pred"] == 1)).all()
+
+
+@pytest.mark.parametrize("keys", [["enc_c_a", "enc_c_b"], ["enc_c_b", "enc_c_a", "other"]])
+def test_indicators_become_one_code_whatever_the_maps_order(spark, keys):
+    df = spark.createDataFrame([(1.5, {k: int(k == "enc_c_b") for k in keys}), (None, {k: 0 for k in keys})], "x double, enc map<string,int>")
+    layout = Layout(("x",), ((1.0,),), (("enc_c_a", "enc_c_b"),))
+    assert [r[0] for r in df.select(feature_values(layout)).collect()] == [[1.5, 2.0], [0.0, 0.0]]

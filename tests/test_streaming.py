@@ -102,9 +102,10 @@ def test_transform_stream_fills_and_encodes(spark, tmp_path):
 def test_scoring_stream_matches_batch_scoring(spark, tmp_path):
     import random
 
-    from tabforge.operators.boosting import feature_vector, gbt, score_rows
+    from tabforge.operators.boosting import binned_table, feature_layout, fit_models, score_rows
     from tabforge.operators.rules import RuleSet
-    from tabforge.plans.modeling import apply_modeling_rules, feature_names
+    from tabforge.operators.trees import Fit
+    from tabforge.plans.modeling import apply_modeling_rules
 
     rules = RuleSet(
         modes={"segment": "A"},
@@ -113,14 +114,14 @@ def test_scoring_stream_matches_batch_scoring(spark, tmp_path):
         roles={"customer_key": (1, "id", "bigint"), "segment": (2, "cat", "string"),
                "balance": (3, "num", "double"), "has_card": (4, "flag_default_false", "int")},
     )
-    names = feature_names(rules)
     # A made-up training set where the label follows balance and segment.
     rnd = random.Random(5)
     rows = [(i, rnd.choice(["A", "B"]), rnd.uniform(0, 20), rnd.choice([0, 1])) for i in range(300)]
     train = spark.createDataFrame(rows, "customer_key bigint, segment string, balance double, has_card int")
     treated = apply_modeling_rules(train, rules, with_labels=False)
     labelled = treated.withColumn("label", ((F.col("balance") > 10) & (F.col("enc")["enc_segment_A"] == 1)).cast("double"))
-    model = gbt(0.3, 10, 5, 1, min_rows_per_leaf=1).fit(labelled.select("label", feature_vector(labelled, names).alias("features")))
+    table = binned_table(labelled.withColumn("part", F.lit(0)), feature_layout(labelled, ["balance", "has_card"], [["enc_segment_A", "enc_segment_B"]]))
+    model = fit_models(table, [Fit(0.3, 10, frozenset([0]), trees=5)])[0]
 
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     t = dt.datetime(2027, 1, 7)
@@ -129,7 +130,7 @@ def test_scoring_stream_matches_batch_scoring(spark, tmp_path):
             (2, t, 101, "web", '{"segment": "B"}'),
             (2, t, 101, "web", '{"segment": "B"}')]
     _land(spark, reqs, REQ_SCHEMA, src)
-    SR.start_scoring(spark, src, rules, model, names, out + "/s", out + "/ckpt").awaitTermination()
+    SR.start_scoring(spark, src, rules, model, out + "/s", out + "/ckpt").awaitTermination()
     got = {r["request_id"]: r for r in spark.read.parquet(out + "/s").collect()}
     assert sorted(got) == [1, 2]
 
@@ -137,7 +138,7 @@ def test_scoring_stream_matches_batch_scoring(spark, tmp_path):
                                   "customer_key bigint, segment string, balance double, has_card int")
     bt = apply_modeling_rules(batch, rules, with_labels=False)
     direct = {r["customer_key"]: r["score"] for r in
-              score_rows(model, bt.select("customer_key", feature_vector(bt, names).alias("features")), ["customer_key"]).collect()}
+              score_rows(model, bt, ["customer_key"]).collect()}
     assert got[1]["score"] == direct[100] and got[2]["score"] == direct[101]
     assert all(0.0 <= r["score"] <= 1.0 and r["y_pred"] == int(r["score"] >= 0.5) for r in got.values())
 

@@ -1,69 +1,134 @@
-"""Laws of the search and of the saved model, on a small learnable table."""
+"""Laws of boosting, the search, feature elimination and saved models, on a small learnable table."""
 
 import math
 import random
 
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabforge.operators.boosting import gbt, prefix_accuracy, prefix_quality, score_rows, split_gains
+from tabforge.operators.boosting import Model, binned_table, feature_layout, fit_models, score_rows
 from tabforge.operators.metrics import exact_auc
-from tabforge.plans.training import grid_search, holdout_metric_rows, rank_candidates, ranking
+from tabforge.operators.trees import Fit
+from tabforge.plans.training import eliminate_features, grid_search, holdout_metric_rows, rank_candidates, ranking
+
+TRAIN, STOP, TEST = frozenset([2, 4]), frozenset([3, 5]), frozenset([0, 1])
 
 
 @pytest.fixture(scope="module")
 def data(spark):
-    # Made-up rows: the label depends on the first feature, the third one is constant.
+    # Made-up rows: the label depends on ``a`` and on one value of a coded column; ``flat`` is constant, ``noise`` random.
     rnd, rows = random.Random(5), []
-    for i in range(900):
-        x = [rnd.random(), rnd.random(), 1.0]
-        rows.append((i, x, float(rnd.random() < 1 / (1 + math.exp(4 - 8 * x[0]))), "holdout" if i % 10 == 0 else "train", i % 3))
-    df = spark.createDataFrame(rows, "customer_key long, x array<double>, label double, split string, fold int")
-    return df.withColumn("features", array_to_vector("x")).drop("x").repartition(2).persist()
+    for i in range(1200):
+        a, c = rnd.random(), rnd.choice("xyz")
+        p = 1 / (1 + math.exp(4 - 7 * a - 3 * (c == "y")))
+        rows.append((i, a, rnd.random(), 1.0, {f"enc_{v}": int(c == v) for v in "xyz"}, float(rnd.random() < p), i % 6))
+    df = spark.createDataFrame(rows, "customer_key long, a double, noise double, flat double, enc map<string,int>, label double, part int")
+    return df.repartition(3).persist()
 
 
 @pytest.fixture(scope="module")
-def model(data):
-    return gbt(0.1, 10, 8, 1).fit(data.filter("split = 'train'"))
-
-
-def test_auc_and_accuracy_per_tree_count(data, model):
-    hold = data.filter("split = 'holdout'")
-    quality = prefix_quality(model, hold)
-    scored = score_rows(model, hold, ["label"]).withColumn("y_true", F.col("label").cast("int"))
-    assert [k for k, _ in quality] == list(range(1, 9))
-    assert quality[-1][1] == pytest.approx(exact_auc(scored, []).first()["auc"], abs=0.002)
-    right = scored.agg(F.avg((F.col("y_pred") == F.col("label")).cast("double"))).first()[0]
-    assert prefix_accuracy(model, 8, hold) == pytest.approx(right)
-    assert prefix_quality(model, hold.limit(0)) == [(k, None) for k in range(1, 9)]
-
-
-def test_importance_is_the_share_of_gain_and_scores_survive_saving(spark, data, model, tmp_path):
-    path, hold = f"{tmp_path}/model", data.filter("split = 'holdout'")
-    model.write().save(path)
-    gains = split_gains(spark, path)
-    rows = ranking(spark, path, ["a", "b", "c"]).orderBy("rank").collect()
-    assert sum(r["feature_importance"] for r in rows) == pytest.approx(1) and [r["feature_nm"] for r in rows] == ["a", "b", "c"]
-    assert rows[0]["feature_importance"] == pytest.approx(gains[0] / sum(gains.values())) and rows[2]["feature_importance"] == 0
-    again = gbt(0.1, 10, 8, 1).fit(data.filter("split = 'train'"))
-    scores = [{r["customer_key"]: r["score"] for r in score_rows(m, hold, ["customer_key"]).collect()} for m in (model, GBTClassificationModel.load(path), again)]
-    assert scores[0] == scores[1] == pytest.approx(scores[2])
-
-
-def test_search_ranks_by_accuracy_on_unseen_folds(spark, data):
-    results = grid_search(spark, data, learning_rates=[0.1, 0.3], leaf_budgets=[4], max_trees=4, patience=2)
+def table(data):
+    return binned_table(data, feature_layout(data, ["a", "noise", "flat"], [["enc_x", "enc_y", "enc_z"]]))
+
+
+def same(model, other):
+    return model.forest == other.forest
+
+
+def test_joint_fits_equal_each_fit_alone_in_one_task_or_many(table):
+    fits = [Fit(0.3, 4, TRAIN, STOP, TEST, trees=12, patience=3), Fit(0.1, 12, TRAIN, STOP, TEST, trees=4, dropout=0.5, seed=3)]
+    joint = fit_models(table, fits)
+    spread = fit_models(table, fits, one_task_rows=0)
+    for fit, one, other in zip(fits, joint, spread):
+        assert same(one, other) and same(one, fit_models(table, [fit])[0])
+        assert all(sum(c < 0 for c in t.cut) <= fit.leaves for t in one.forest.trees)
+    assert len(joint[0].forest.trees) in (12, joint[0].forest.best + 3)
+
+
+def test_a_stopped_fit_goes_on_from_the_stored_trees(spark, table, tmp_path):
+    path, fit = f"{tmp_path}/trees.json", Fit(0.3, 4, TRAIN, STOP, TEST, trees=12, dropout=0.3)
+    whole = fit_models(table, [fit])[0]
+
+    class Stop(Exception):
+        pass
+
+    import tabforge.operators.boosting as B
+
+    kept, replace = [], B.replace_text
+
+    def stop_after_first(spark, path, text):
+        replace(spark, path, text)
+        kept.append(path)
+        raise Stop
+
+    B.replace_text = stop_after_first
+    try:
+        with pytest.raises(Stop):
+            fit_models(table, [fit], progress=path, one_task_rows=0)
+    finally:
+        B.replace_text = replace
+    assert kept == [path] and same(fit_models(table, [fit], progress=path, one_task_rows=0)[0], whole)
+
+
+def test_dropout_weights_reproduce_the_quality_seen_in_training(data, table):
+    plain, dropped = fit_models(table, [Fit(0.3, 8, TRAIN, STOP, TEST, trees=10, dropout=d) for d in (0.0, 0.5)])
+    assert plain.forest.weights == [0.3] * 10 and min(dropped.forest.weights) < 0.3
+    for model in (plain, dropped):
+        scored = score_rows(model, data.filter(F.col("part") < 2), ["label"]).withColumn("y_true", F.col("label").cast("int"))
+        last = model.forest.history[-1]
+        assert exact_auc(scored, []).first()["auc"] == pytest.approx(last["test_auc"], abs=0.003)
+        assert scored.agg(F.avg((F.col("y_pred") == F.col("label")).cast("double"))).first()[0] == pytest.approx(last["accuracy"])
+        assert last["test_auc"] > 0.8
+
+
+def test_best_first_growth_spends_leaves_where_they_pay(spark):
+    # Made up: the label changes in narrow steps at the low end of x only, which a tree of even depth cannot reach.
+    rows = spark.range(6400).select((F.col("id") / 6400).alias("x"), F.lit(0).alias("part")).withColumn(
+        "label", ((F.col("x") < 0.25) & (F.floor(F.col("x") * 32) % 2 == 0)).cast("double"))
+    table = binned_table(rows, feature_layout(rows, ["x"], []))
+    model = fit_models(table, [Fit(0.5, 9, frozenset([0]), test=frozenset([0]), trees=3)])[0]
+    assert model.forest.history[0]["test_auc"] > 0.99
+
+
+def test_importance_is_the_share_of_gain_and_scores_survive_saving(spark, data, table, tmp_path):
+    model = fit_models(table, [Fit(0.1, 10, TRAIN, trees=8)])[0]
+    model.save(spark, f"{tmp_path}/model.json")
+    again = Model.load(spark, f"{tmp_path}/model.json")
+    names = ["a", "noise", "flat", "enc_x", "enc_y", "enc_z"]
+    rows = ranking(spark, again, names).orderBy("rank").collect()
+    assert sum(r["feature_importance"] for r in rows) == pytest.approx(1) and {r["feature_nm"] for r in rows} == set(names)
+    assert [r["feature_nm"] for r in rows][:2] == ["a", "enc_y"] and rows[-1]["feature_importance"] == 0
+    scores = [{r["customer_key"]: r["score"] for r in score_rows(m, data, ["customer_key"]).collect()} for m in (model, again)]
+    assert scores[0] == scores[1] and len(scores[0]) == 1200
+
+
+def test_an_empty_table_gives_a_constant_model(spark, data):
+    none = data.limit(0)
+    model = fit_models(binned_table(none, feature_layout(none, ["a"], [["enc_x"]])), [Fit(0.1, 4, TRAIN, trees=2)])[0]
+    assert [r["score"] for r in score_rows(model, data.limit(2), []).collect()] == [0.5, 0.5]
+
+
+def test_search_ranks_by_accuracy_on_unseen_folds(data, table):
+    settings = {"leaf_budgets": [4], "max_trees": 4, "patience": 2}
+    results = grid_search(table, learning_rates=[0.1, 0.3], **settings)
     assert sorted((r["learning_rate"], r["fold"]) for r in results) == [(lr, f) for lr in (0.1, 0.3) for f in range(3)]
     candidates = rank_candidates(results)
     assert [c["rank"] for c in candidates] == [1, 2] and candidates[0]["mean_accuracy"] >= candidates[1]["mean_accuracy"] > 0.6
     # Labels of the measured fold must not reach the fit or the tree count.
-    flipped = data.withColumn("label", F.when(F.col("fold") == 0, 1 - F.col("label")).otherwise(F.col("label")))
-    other = grid_search(spark, flipped, learning_rates=[0.1], leaf_budgets=[4], max_trees=4, patience=2)
+    flipped = data.withColumn("label", F.when(F.col("part") < 2, 1 - F.col("label")).otherwise(F.col("label")))
+    other = grid_search(binned_table(flipped, table.layout), learning_rates=[0.1], **settings)
     first, second = (next(r for r in rs if r["fold"] == 0 and r["learning_rate"] == 0.1) for rs in (results, other))
     assert first["best_trees"] == second["best_trees"] and first["accuracy"] == pytest.approx(1 - second["accuracy"])
 
 
+def test_elimination_keeps_the_useful_features(table):
+    names = ["a", "noise", "flat", "enc_x", "enc_y", "enc_z"]
+    rounds = eliminate_features(table, names, trees=10, leaves=4)
+    assert [r["n_features"] for r in rounds] == [6, 3, 2, 1]
+    assert all(set(later["features"]) < set(r["features"]) for r, later in zip(rounds, rounds[1:]))
+    assert rounds[2]["features"] == ["a", "enc_y"] and rounds[2]["mean_auc"] > rounds[3]["mean_auc"] > 0.6
+
+
 def test_holdout_metrics_equal_their_definitions(spark):
     pred = spark.createDataFrame([(1, 0.9, 1), (1, 0.4, 0), (0, 0.6, 1), (0, 0.2, 0), (0, 0.1, 0)], "y_true int, score double, y_pred int")
     got = {(r["metric"], r["basis"]): r["value"] for r in holdout_metric_rows(spark, pred).collect()}
