@@ -11,6 +11,7 @@ from tabforge.llm.decontamination import find_leaks
 from tabforge.llm.host_reputation import filter_urls, url_path
 from tabforge.llm.line_chunks import without_repeated_chunks
 from tabforge.llm.near_duplicates import near_duplicate_groups
+from tabforge.llm.repeated_bytes import remove_repeated_bytes
 from tabforge.llm.repeated_passages import remove_repeats
 from tabforge.llm.secrets import secret_report
 from tabforge.llm.source_mixing import mix_sources
@@ -76,6 +77,11 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     return remove_repeats(read_table(spark, data_dir, "documents"), with_text=False)
 
 
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), with_bytes=False)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mixture that lifts small sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")

@@ -105,8 +105,8 @@ def beginnings(words: Words, size: int) -> np.ndarray:
     return mix(out)
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Iterator[tuple[int, int, Words]]:
-    """``(begin, end, words)`` for consecutive rows of ``texts``; a NULL text has no words."""
+def byte_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(begin, end, bytes, offsets)`` for consecutive rows of ``texts``; a NULL text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -117,12 +117,18 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Itera
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     begin = 0
     while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1)
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1)
         at = offsets[begin : end + 1]
-        yield begin, end, split_words(data[at[0] : at[-1]], at - at[0], plain)
+        yield begin, end, data[at[0] : at[-1]], at - at[0]
         begin = end
 
 
+def text_slices(texts: pa.Array | pa.ChunkedArray, plain: bool = False) -> Iterator[tuple[int, int, Words]]:
+    """``(begin, end, words)`` for consecutive rows of ``texts``; a NULL text has no words."""
+    for begin, end, data, offsets in byte_slices(texts):
+        yield begin, end, split_words(data, offsets, plain)
+
+
 def run_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the ``length`` words from every word on, and whether they all lie in its text."""
     n = max(0, len(words.hashes) - length + 1)
