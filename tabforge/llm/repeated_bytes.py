@@ -1,13 +1,13 @@
 """Removal of byte strings that occur earlier in the corpus, by refining buckets of positions.
 
 As in suffix sorting by bucket-pointer refinement, positions first fall into buckets by their first q bytes. A bucket
-with one member is settled. The others are refined by the buckets found at later offsets: the bucket of 2q bytes is
-named by the two of q bytes, q further on, and that of 4q bytes by those in turn. Names are hashes, so every task
-names a bucket alike and none has to be looked up.
+with one member is settled. The others are refined by the buckets found at later offsets: a bucket of longer strings is
+named by those of q bytes inside, step by step. Names are hashes, so every task names a bucket alike and none has to be
+looked up.
 
-Windows of 4q bytes are compared here. To keep few positions, each window is filed under the smallest bucket of 2q
-bytes inside it; equal windows are filed alike, and neighbours mostly share theirs. A run of windows filed together is
-compared as a whole, and only runs that share a bucket but differ are taken apart into single windows:
+Windows of 5q bytes are compared here. To keep few positions, each window is filed under the bucket of one part of it,
+three quarters of its length; equal windows are filed alike, and neighbours mostly share theirs. A run of windows filed
+together is compared as a whole, and only runs that share a bucket but differ are taken apart into single windows:
 
 1. buckets with one run are settled: its windows are unique;
 2. of equal runs the first one stays, and settles all others;
@@ -29,18 +29,19 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.repeated_passages import sliding
 from tabforge.llm.words import BASE, INVERSE, byte_codes, byte_slices, mix, powers
+from tabforge.session import materialize
 
 SLICE_BYTES = 1 << 20
 
 
 class Runs(NamedTuple):
-    """Runs of windows that are filed together: their bucket, first and last window, text, and buckets of half windows."""
+    """Runs of windows that are filed together: their bucket, first and last window, text, and the buckets of q bytes."""
 
     bucket: np.ndarray
     start: np.ndarray
     end: np.ndarray
     text: np.ndarray
-    halves: np.ndarray
+    grams: np.ndarray
 
 
 def gram_buckets(data: np.ndarray, size: int) -> np.ndarray:
@@ -53,30 +54,35 @@ def gram_buckets(data: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * powers(INVERSE, room)[: len(data) - size + 1])
 
 
-def refine(buckets: np.ndarray, at: np.ndarray | slice, later: np.ndarray | slice) -> np.ndarray:
-    """Buckets of twice the length, named by the two at a position and behind it."""
-    return mix(buckets[at] * BASE + buckets[later])
+def refine(grams: np.ndarray, at: np.ndarray, size: int, window: int) -> np.ndarray:
+    """Buckets of the ``size`` bytes at some positions: named by the buckets of q bytes there and at later offsets."""
+    step, names = window // 5, grams[at]
+    for offset in range(step, size - step, step):
+        names = mix(names * BASE + grams[at + offset])
+    return mix(names * BASE + grams[at + size - step])
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
-    quarter, half = window // 4, window // 2
-    grams = gram_buckets(data, quarter)
+    """Every window that lies within one text, in runs of at most a quarter of its length.
+
+    The smallest bucket of q bytes in a window marks a place; stepping back from there by the longest run allowed leads
+    to the part of the window that names its bucket. That part is most of the window, and neighbours share it.
+    """
+    grams, reach = gram_buckets(data, window // 5), (window - window // 5 + 1) // 3
     if len(data) < window:
         return Runs(*[np.zeros(0, np.int64)] * 4, grams)
-    halves = refine(grams, slice(None, -quarter), slice(quarter, None))
-    filed = sliding(np.minimum, halves, half + 1)
-    whole = np.repeat(offsets[1:], np.diff(offsets))[: len(filed)] - np.arange(len(filed)) >= window
-    new = np.ones(len(filed) + 1, bool)
-    new[1:-1] = (filed[1:] != filed[:-1]) | ~whole[:-1] | ~whole[1:]
+    room = np.uint64(len(data).bit_length())
+    placed = (grams >> room << room) | np.arange(len(grams), dtype=np.uint64)  # among equal buckets the first one counts
+    lowest = (sliding(np.minimum, placed, window - window // 5 + 1) & ((np.uint64(1) << room) - np.uint64(1))).astype(np.int64)
+    at = np.arange(len(lowest))
+    part = at + (lowest - at) % reach
+    whole = np.repeat(offsets[1:], np.diff(offsets))[: len(at)] - at >= window
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (part[1:] != part[:-1]) | ~whole[:-1] | ~whole[1:]
     edges = np.flatnonzero(new)
-    longest = np.diff(edges).max()
-    if longest > half:  # a text that repeats itself at short distance: cut where the two end windows would no longer meet
-        begin = np.repeat(edges[:-1], np.diff(edges))
-        new[:-1] |= (np.arange(len(filed)) - begin) % half == 0
-        edges = np.flatnonzero(new)
     start, end = edges[:-1], edges[1:] - 1
     start, end = start[whole[start]], end[whole[start]]
-    return Runs(filed[start], start, end, np.searchsorted(offsets, start, side="right") - 1, halves)
+    return Runs(refine(grams, part[start], window - reach + 1, window), start, end, np.searchsorted(offsets, start, side="right") - 1, grams)
 
 
 def first_of_each(*keys: np.ndarray) -> np.ndarray:
@@ -131,7 +137,7 @@ def all_runs(batch, begin, end, data, offsets, runs: Runs) -> pa.RecordBatch:
 def unsettled_runs(window: int) -> Callable[..., pa.RecordBatch]:
     def find(batch, begin, end, data, offsets, runs: Runs) -> pa.RecordBatch:
         at = np.flatnonzero(~listed(batch["single"], offsets, begin, end)[runs.start])
-        ends = [refine(runs.halves, x[at], x[at] + window // 2) for x in (runs.start, runs.end)]
+        ends = [refine(runs.grams, x[at], window, window) for x in (runs.start, runs.end)]
         name = mix(ends[0] * BASE + ends[1] * INVERSE + (runs.end - runs.start)[at].astype(np.uint64))
         first = first_of_each(runs.text[at], runs.bucket[at], name)
         at = at[first]
@@ -143,7 +149,7 @@ def unsettled_runs(window: int) -> Callable[..., pa.RecordBatch]:
 def contested_windows(window: int) -> Callable[..., pa.RecordBatch]:
     def find(batch, begin, end, data, offsets, runs: Runs) -> pa.RecordBatch:
         at, run = windows_of(runs, np.flatnonzero(listed(batch["contested"], offsets, begin, end)[runs.start]))
-        name = refine(runs.halves, at, at + window // 2)
+        name = refine(runs.grams, at, window, window)
         first = first_of_each(runs.text[run], runs.bucket[run], name)
         at, run = at[first], run[first]
         return places(batch, begin, offsets, runs.text[run], at, bucket=runs.bucket[run], name=name[first])
@@ -181,10 +187,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, with_bytes: bool =
     A byte goes if a string of ``window`` bytes of its document covers it that also starts earlier: in a document of
     smaller doc_id, or before in the same one. ``n_spans`` counts the stretches removed. Strings are judged on the input.
     What stays can end within a character. A NULL text is empty. Rows with one doc_id are one document listed more than
-    once; rows without doc_id stay whole and are not compared. Other columns are ignored. ``window`` is a multiple of 4.
+    once; rows without doc_id stay whole and are not compared. Other columns are ignored. ``window`` is 10 at least.
     """
-    if window < 4 or window % 4:
-        raise ValueError("window must be a positive multiple of 4")
+    if window < 10:
+        raise ValueError("windows of fewer than 10 bytes are not supported")
     texts, kind = docs.select("doc_id", "text"), docs.schema["doc_id"].dataType.simpleString()
     place = f"doc_id {kind}, start int"
 
@@ -197,7 +203,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, with_bytes: bool =
     buckets = texts.mapInArrow(each_slice(window, all_runs), f"bucket long, {place}").filter("doc_id is not null").groupBy("bucket")
     single = buckets.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")).filter("n = 1")
     texts = texts.join(starts(single, "single"), "doc_id", "left")
-    runs = firsts(texts.mapInArrow(each_slice(window, unsettled_runs(window)), f"bucket long, name long, {place}"))
+    runs = materialize(firsts(texts.mapInArrow(each_slice(window, unsettled_runs(window)), f"bucket long, name long, {place}")))
     shared = runs.groupBy("bucket").agg((F.count(F.lit(1)) > 1).alias("shared"))
     runs = runs.join(shared, "bucket").groupBy("doc_id").agg(
         *[F.collect_list(F.when(F.col("shared") == c, F.col("start"))).alias(n) for c, n in ((False, "firsts"), (True, "contested"))])

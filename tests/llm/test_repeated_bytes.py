@@ -27,7 +27,7 @@ def result(spark, rows, window):
     return {r["doc_id"]: tuple(r)[1:4] + (r["kept_sha256"], bytes(r["kept"])) for r in remove_repeated_bytes(docs, window).collect()}
 
 
-@pytest.mark.parametrize("window", [8, 100])
+@pytest.mark.parametrize("window", [10, 100])
 def test_equals_brute_force(spark, window):
     rng, rows = random.Random(window), []
     for i in range(160):
@@ -52,4 +52,4 @@ def test_odd_rows(spark):
     long = spark.createDataFrame([(1, "".join(map(str, range(300_000))))], "doc_id long, text string")
     assert remove_repeated_bytes(long, with_bytes=False).first()["n_removed"] == 0
     with pytest.raises(ValueError):
-        remove_repeated_bytes(docs, 10)
+        remove_repeated_bytes(docs, 9)
