@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from tabforge.llm.repeated_passages import sliding
 from tabforge.llm.words import BASE, INVERSE, byte_codes, byte_slices, mix, powers
-from tabforge.session import materialize
 
 SLICE_BYTES = 1 << 20
 
@@ -203,8 +202,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, with_bytes: bool =
     buckets = texts.mapInArrow(each_slice(window, all_runs), f"bucket long, {place}").filter("doc_id is not null").groupBy("bucket")
     single = buckets.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")).filter("n = 1")
     texts = texts.join(starts(single, "single"), "doc_id", "left")
-    runs = materialize(firsts(texts.mapInArrow(each_slice(window, unsettled_runs(window)), f"bucket long, name long, {place}")))
-    shared = runs.groupBy("bucket").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    runs = firsts(texts.mapInArrow(each_slice(window, unsettled_runs(window)), f"bucket long, name long, {place}"))
+    # Counting by all columns lets Spark run the comparison above once for both of its uses.
+    shared = runs.groupBy("bucket").agg((F.count_if(F.col("doc_id").isNotNull() & (F.col("start") >= 0)) > 1).alias("shared"))
     runs = runs.join(shared, "bucket").groupBy("doc_id").agg(
         *[F.collect_list(F.when(F.col("shared") == c, F.col("start"))).alias(n) for c, n in ((False, "firsts"), (True, "contested"))])
     texts = texts.join(runs, "doc_id", "left")
