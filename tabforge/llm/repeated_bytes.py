@@ -197,13 +197,13 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, with_bytes: bool =
         return rows.groupBy("doc_id").agg(F.collect_list("start").alias(name))
 
     def firsts(rows: DataFrame) -> DataFrame:
-        return rows.filter("doc_id is not null").groupBy("bucket", "name").agg(F.min_by("start", "doc_id").alias("start"), F.min("doc_id").alias("doc_id"))
+        return rows.filter("doc_id is not null and bucket is not null").groupBy("bucket", "name").agg(F.min_by("start", "doc_id").alias("start"), F.min("doc_id").alias("doc_id"))
 
     buckets = texts.mapInArrow(each_slice(window, all_runs), f"bucket long, {place}").filter("doc_id is not null").groupBy("bucket")
     single = buckets.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")).filter("n = 1")
     texts = texts.join(starts(single, "single"), "doc_id", "left")
     runs = firsts(texts.mapInArrow(each_slice(window, unsettled_runs(window)), f"bucket long, name long, {place}"))
-    # Counting by all columns lets Spark run the comparison above once for both of its uses.
+    # The count reads all columns (and no bucket is NULL), so that Spark runs the comparison above once for both uses.
     shared = runs.groupBy("bucket").agg((F.count_if(F.col("doc_id").isNotNull() & (F.col("start") >= 0)) > 1).alias("shared"))
     runs = runs.join(shared, "bucket").groupBy("doc_id").agg(
         *[F.collect_list(F.when(F.col("shared") == c, F.col("start"))).alias(n) for c, n in ((False, "firsts"), (True, "contested"))])
