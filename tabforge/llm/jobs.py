@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.decontamination import find_leaks
+from tabforge.llm.filter_audit import audit_filters
 from tabforge.llm.host_reputation import filter_urls, url_path
 from tabforge.llm.line_chunks import without_repeated_chunks
 from tabforge.llm.near_duplicates import near_duplicate_groups
@@ -82,6 +83,11 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), with_bytes=False)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mixture that lifts small sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
