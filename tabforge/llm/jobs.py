@@ -12,6 +12,7 @@ from tabforge.llm.filter_audit import audit_filters
 from tabforge.llm.host_reputation import filter_urls, url_path
 from tabforge.llm.line_chunks import without_repeated_chunks
 from tabforge.llm.near_duplicates import near_duplicate_groups
+from tabforge.llm.phrases import collocations
 from tabforge.llm.repeated_bytes import remove_repeated_bytes
 from tabforge.llm.repeated_passages import remove_repeats
 from tabforge.llm.secrets import secret_report
@@ -88,6 +89,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mixture that lifts small sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")

@@ -73,11 +73,14 @@ WORD_BYTE = {False: is_word_byte(False), True: is_word_byte(True)}
 LOWER = lower_bytes()
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, plain: bool = False) -> Words:
-    """Words of the texts ``data[offsets[t]:offsets[t+1]]``; ``plain`` drops ASCII punctuation and letter case."""
+def split_words(data: np.ndarray, offsets: np.ndarray, plain: bool = False, word_byte: np.ndarray | None = None) -> Words:
+    """Words of the texts ``data[offsets[t]:offsets[t+1]]``; ``plain`` drops ASCII punctuation and letter case.
+
+    ``word_byte`` says for each byte whether it belongs to words, if not the usual ones do.
+    """
     if plain:
         data = LOWER[data]
-    inside = WORD_BYTE[plain][data]
+    inside = (WORD_BYTE[plain] if word_byte is None else word_byte)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = inside.copy()
