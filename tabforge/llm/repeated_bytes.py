@@ -203,8 +203,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, with_bytes: bool =
     single = buckets.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")).filter("n = 1")
     texts = texts.join(starts(single, "single"), "doc_id", "left")
     runs = firsts(texts.mapInArrow(each_slice(window, unsettled_runs(window)), f"bucket long, name long, {place}"))
-    # The count reads all columns (and no bucket is NULL), so that Spark runs the comparison above once for both uses.
-    shared = runs.groupBy("bucket").agg((F.count_if(F.col("doc_id").isNotNull() & (F.col("start") >= 0)) > 1).alias("shared"))
+    # The count reads the same columns in the same order (and no bucket is NULL), so that Spark compares runs once for both uses.
+    shared = runs.groupBy("bucket").agg((F.count_if((F.col("start") >= 0) & F.col("doc_id").isNotNull()) > 1).alias("shared"))
     runs = runs.join(shared, "bucket").groupBy("doc_id").agg(
         *[F.collect_list(F.when(F.col("shared") == c, F.col("start"))).alias(n) for c, n in ((False, "firsts"), (True, "contested"))])
     texts = texts.join(runs, "doc_id", "left")
