@@ -33,8 +33,8 @@ CLASSES = ((r"^[0-9a-fA-F]+$", 3.1), (r"^[A-Z2-7=]+$", 3.4), (r"^[a-z0-9]+$", 3.
 ALLOWED = (
     r"^[A-Za-z]+$",  # words
     r"^[0-9_=/+-]+$",  # numbers, dates, rulers
-    r"^[A-Za-z]+([_/-][A-Za-z]+)+[0-9]*$",  # compound names and paths
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
+    r"^[A-Za-z]++(?:[_/-][A-Za-z]++)++[0-9]*$",  # compound names and paths; possessive, or a long one would overflow the stack
+    r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
 )
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 

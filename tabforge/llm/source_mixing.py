@@ -6,8 +6,8 @@ a source is released at slot ``(j-1)/w`` and due at ``j/w``, and of the released
 the one due first comes next. Every block meets its deadline, so after any number of
 blocks each source is less than one block away from its share.
 
-Shares are whole numbers of blocks per period, so the schedule repeats and only one
-period is computed; Spark continues it for all blocks. When a source runs out, the
+The schedule follows the weights exactly, without rounding them to a period. It is planned for at most a million
+blocks, which grow with the corpus beyond that. When a source runs out, the
 others go on in their relative shares. No document is dropped or repeated: whoever
 wants the exact mixture reads up to the end of the first phase.
 """
@@ -17,59 +17,40 @@ from __future__ import annotations
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 BUCKET_BYTES = 16 << 20  # text of a source whose documents are numbered in one task
-PERIOD = 1000  # least number of blocks after which the schedule repeats
-
-
-def whole_shares(weights: np.ndarray, period: int) -> np.ndarray:
-    """Blocks per period of each source: at least one, in proportion to ``weights``, ``period`` in all."""
-    exact = weights / weights.sum() * (period - len(weights))
-    shares = np.floor(exact).astype(np.int64)
-    shares[np.argsort(shares - exact, kind="stable")[: period - len(weights) - shares.sum()]] += 1
-    return shares + 1
-
-
-def deadline_schedule(shares: np.ndarray) -> list[list[int]]:
-    """Slots of each source's blocks in one period, by earliest deadline among the released blocks."""
-    period = int(shares.sum())
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source, 1) for source in range(len(shares))]  # (release, source, number)
-    heapify(waiting)
-    due: list[tuple[int, int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, j = heappop(waiting)
-            heappush(due, (-(-j * period // int(shares[source])), source, j))
-        _, source, j = heappop(due)
-        slots[source].append(slot)
-        if j < shares[source]:
-            heappush(waiting, (j * period // int(shares[source]), source, j + 1))
-    return slots
-
-
-def schedule_phases(blocks: list[int], weights: list[float]) -> list[tuple]:
-    """``(source, phase, first slot, period, first block, end block, slots)`` until all ``blocks`` of all sources are placed."""
-    left, done, start, phase, phases = np.array(blocks, np.int64), np.zeros(len(blocks), np.int64), 0, 0, []
-    while (left > 0).any():
-        active = np.flatnonzero(left > 0)
-        period = max(PERIOD, 20 * len(active))
-        shares = whole_shares(np.array(weights, float)[active], period)
-        slots = deadline_schedule(shares)
-        # The phase ends with the last block of the first source to run out.
-        ends = [period * int((n - 1) // m) + s[int((n - 1) % m)] + 1 for n, m, s in zip(left[active], shares, slots)]
-        end = min(ends)
-        for source, m, own in zip(active, shares, slots):
-            taken = int(m * (end // period) + np.searchsorted(own, end % period))
-            phases.append((int(source), phase, start, period, int(done[source]), int(done[source]) + taken, own))
-            done[source] += taken
-            left[source] -= taken
-        start, phase = start + end, phase + 1
-    return phases
+MAX_BLOCKS = 1_000_000
+UNIT = 1 << 60  # weights are whole numbers of this share
+
+
+def schedule_blocks(blocks: list[int], weights: list[float]) -> list[tuple[int, int, int]]:
+    """``(source, block, phase)`` by slot until all ``blocks`` of all sources are placed.
+
+    Of the released blocks the one due first comes next. When a source runs out, a new phase starts with the others.
+    """
+    order, done, phase = [], [0] * len(blocks), 0
+    while active := [s for s, n in enumerate(blocks) if done[s] < n]:
+        total = sum(weights[s] for s in active)
+        shares = {s: max(1, int(weights[s] / total * UNIT)) for s in active}
+        whole, first, start = sum(shares.values()), done.copy(), len(order)
+        waiting = [(0, s) for s in active]  # by release
+        heapify(waiting)
+        due: list[tuple[int, int]] = []
+        while all(done[s] < blocks[s] for s in active):
+            while waiting and waiting[0][0] <= len(order) - start:
+                _, s = heappop(waiting)
+                heappush(due, (-(-(done[s] - first[s] + 1) * whole // shares[s]), s))
+            _, s = heappop(due)
+            order.append((s, done[s], phase))
+            done[s] += 1
+            heappush(waiting, ((done[s] - first[s]) * whole // shares[s], s))
+            active = active if done[s] < blocks[s] else [s]
+        phase += 1
+    return order
 
 
 def number_blocks(rows: DataFrame, total_bytes: int, block_bytes: int) -> DataFrame:
@@ -94,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
     Reading by slot, then ``shuffle``, gives the mixture. ``weights`` maps each ``source`` to its target weight; sources
     that it lacks are weighed like its smallest. Without ``weights``, a source weighs its size to the power ``power``,
-    which lifts small sources. Sources are few: their sizes and one period are planned on the driver. A NULL source is a
+    which lifts small sources. Sources are few: their sizes and the order of at most a million blocks are planned on the driver. A NULL source is a
     source of its own; NULL and empty texts count one byte; repeated rows are placed one by one.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
@@ -103,15 +84,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     sources = sorted(sizes, key=lambda s: (s is None, s or ""))
     least = min(weights.values()) if weights else 0
     target = [weights.get(s, least) if weights else sizes[s] ** power for s in sources]
-    plan = schedule_phases([-(-sizes[s] // block_bytes) for s in sources], target)
-    schema = "source string, phase int, start long, period long, first long, stop long, slots array<int>"
-    phases = docs.sparkSession.createDataFrame([(sources[s], *rest) for s, *rest in plan], schema)
-    m = F.size("slots")
-    periods = phases.filter("stop > first").withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("stop") - F.col("first") - 1) / m))))
-    slots = periods.select("*", m.alias("m"), F.posexplode("slots").alias("j", "slot"))
-    slots = slots.select(F.col("source").alias("s"), "phase", (F.col("first") + F.col("round") * F.col("m") + F.col("j")).alias("k"),
-                         (F.col("start") + F.col("round") * F.col("period") + F.col("slot")).alias("slot"), "stop").filter("k < stop").drop("stop")
-    placed = number_blocks(rows, sum(sizes.values()), block_bytes)
+    total = sum(sizes.values())
+    block_bytes = max(block_bytes, -(-total // MAX_BLOCKS))
+    order = schedule_blocks([-(-sizes[s] // block_bytes) for s in sources], target)
+    columns = list(zip(*order)) or [[], [], []]
+    plan = pa.table({"s": pa.array([sources[s] for s in columns[0]], pa.string()), "k": pa.array(columns[1], pa.int64()),
+                     "phase": pa.array(columns[2], pa.int32()), "slot": pa.array(range(len(order)), pa.int64())})
+    slots = docs.sparkSession.createDataFrame(plan)
+    placed = number_blocks(rows, total, block_bytes)
     return placed.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("k"))).select("row", "block", "phase", "slot", "shuffle")
 
 

@@ -123,11 +123,14 @@ def train_network(texts: list[np.ndarray], labels: np.ndarray, steps: int = 1500
     return model
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold of highest F1 within :data:`THRESHOLDS`; where the classes leave a gap, its middle."""
-    order = np.argsort(-scores, kind="stable")
-    scores, hits = scores[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])
+def best_threshold(scores: np.ndarray, labels: np.ndarray, rows: np.ndarray | int = 1) -> float:
+    """The threshold of highest F1 within :data:`THRESHOLDS`; where the classes leave a gap, its middle.
+
+    Each entry stands for ``rows`` rows.
+    """
+    order, rows = np.argsort(-scores, kind="stable"), np.broadcast_to(rows, len(scores))
+    scores, hits, all_rows = scores[order], np.cumsum((labels * rows)[order]), np.cumsum(rows[order])
+    f1 = 2 * hits / (all_rows + hits[-1])
     f1[:-1][scores[1:] == scores[:-1]] = -1  # a threshold can't part equal scores
     k = int(f1.argmax())
     return float(np.clip((scores[k] + (scores[k + 1] if k + 1 < len(scores) else 0)) / 2, *THRESHOLDS))
@@ -138,11 +141,15 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
+def only_calibrates(doc_id: Column) -> Column:
+    """An eighth of all documents, which set thresholds but don't train the network."""
+    return F.pmod(F.xxhash64(doc_id, F.lit("calibration")), F.lit(8)) == 0
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_words: int) -> list:
-    """Up to ``max_rows`` labelled rows of each class, picked by a hash of the id: (lang, toxic, embedding rows)."""
-    labels = labels.filter(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    """Up to ``max_rows`` labelled rows of each class, picked by a hash of the id: (toxic, embedding rows)."""
     picked = [labels.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for k in (0, 1)]
-    texts = docs.select("doc_id", "lang", "text").join(picked[0].union(picked[1]), "doc_id")
+    texts = docs.select("doc_id", "text").join(picked[0].union(picked[1]), "doc_id")
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,42 +157,51 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_words
             for begin, end, words in text_slices(batch["text"], plain=True):
                 flat, starts, ends = tokens_of(words)
                 rows += [flat[a:b].tobytes() if b - a <= max_words else None for a, b in zip(starts, ends)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], batch["toxic"].cast(pa.int32()), pa.array(rows, pa.binary())],
-                                             ["doc_id", "lang", "toxic", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"].cast(pa.int32()), pa.array(rows, pa.binary())], ["doc_id", "toxic", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sampled = texts.mapInArrow(tokens, f"doc_id {kind}, lang string, toxic int, tokens binary").filter("tokens is not null")
+    sampled = texts.mapInArrow(tokens, f"doc_id {kind}, toxic int, tokens binary").filter("tokens is not null")
     return sorted(sampled.collect(), key=lambda r: (r["doc_id"], r["tokens"]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_words: int = 4000, min_positives: int = 20) -> ToxicityModel:
     """Train on labelled documents outside the held-out fifth and calibrate the thresholds.
 
-    The sample has at most ``max_rows`` documents of each class with up to ``max_words`` words each. A quarter of it
-    only sets thresholds; languages with fewer than ``min_positives`` toxic documents there share one threshold.
-    Without examples of both classes the model finds nothing toxic.
+    The network learns from at most ``max_rows`` documents of each class with up to ``max_words`` words each. Thresholds
+    come from all labelled documents of another eighth, whatever their number and length; languages with fewer than
+    ``min_positives`` toxic documents there share one threshold. Without examples of both classes the model finds
+    nothing toxic.
     """
-    rows = labelled_sample(docs, labels, max_rows, max_words)
-    texts = [np.frombuffer(r["tokens"], np.int32).reshape(-1, 1 + len(STEMS)) for r in rows]
-    toxic, langs = np.array([r["toxic"] for r in rows], np.float32), np.array([r["lang"] or "" for r in rows], object)
+    labels = labels.filter(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    rows = labelled_sample(docs, labels.filter(~only_calibrates(F.col("doc_id"))), max_rows, max_words)
+    toxic = np.array([r["toxic"] for r in rows], np.float32)
     if len(set(toxic.tolist())) < 2:
         model = train_network([], np.zeros(0, np.float32))
         model.arrays["weights"][:], model.arrays["offset"][:] = 0, -5
         return model
-    held = np.arange(len(rows)) % 4 == 0
-    model = train_network([t for t, h in zip(texts, held) if not h], toxic[~held])
-    blank = np.zeros((GAP + 1, 1 + len(STEMS)), np.int32)
-    scores = np.array([model.scores(np.concatenate([t, blank]), np.array([0]), np.array([max(1, len(t))]))[0] for t, h in zip(texts, held) if h])
-    toxic, langs = toxic[held], langs[held]
-    if toxic.any():
-        model.default_threshold = best_threshold(scores, toxic)
+    model = train_network([np.frombuffer(r["tokens"], np.int32).reshape(-1, 1 + len(STEMS)) for r in rows], toxic)
+    counts = calibration_counts(model, docs, labels.filter(only_calibrates(F.col("doc_id"))))
+    langs, toxic, scores, n = (np.array([r[k] for r in counts]) for k in ("lang", "toxic", "score", "n"))
+    if (toxic * n).sum():
+        model.default_threshold = best_threshold(scores, toxic, n)
     for lang in sorted(set(langs)):
         own = langs == lang
-        if lang and toxic[own].sum() >= min_positives:
-            model.thresholds[lang] = best_threshold(scores[own], toxic[own])
+        if lang and (toxic * n)[own].sum() >= min_positives:
+            model.thresholds[lang] = best_threshold(scores[own], toxic[own], n[own])
     return model
 
 
+def calibration_counts(model: ToxicityModel, docs: DataFrame, labels: DataFrame) -> list:
+    """Rows by language, label and score, rounded to thousandths: few, however many documents are scored."""
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["lang"], batch["toxic"].cast(pa.int32()), pa.array(text_scores(model, batch["text"]).round(3))], ["lang", "toxic", "score"])
+
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text").join(labels, "doc_id")
+    return rows.mapInArrow(score, "lang string, toxic int, score double").groupBy("lang", "toxic", "score").agg(F.count(F.lit(1)).alias("n")).orderBy("lang", "toxic", "score").collect()
+
+
 def text_scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """Score of each text; 0 without words."""
     parts = [np.zeros(0)]

@@ -67,3 +67,18 @@ def test_threshold_lies_between_the_classes():
     import numpy as np
 
     assert best_threshold(np.array([0.9, 0.7, 0.3, 0.1]), np.array([1, 1, 0, 0])) == pytest.approx(0.5)
+
+
+def test_thresholds_count_every_labelled_text(trained, monkeypatch):
+    """A smaller training sample leaves the rows that set thresholds as they are, long texts included."""
+    from tabforge.llm import toxicity
+
+    docs, labels, model = trained
+    seen, count = [], toxicity.calibration_counts
+    monkeypatch.setattr(toxicity, "train_network", lambda texts, toxic: model)
+    monkeypatch.setattr(toxicity, "calibration_counts", lambda *args: seen.append(count(*args)) or seen[-1])
+    for max_rows, max_words in ((50, 4000), (4000, 40)):
+        train_toxicity(docs, labels, max_rows, max_words)
+    sizes = [{(lang, toxic): sum(r.n for r in rows if (r.lang, r.toxic) == (lang, toxic)) for lang in ("en", "de") for toxic in (0, 1)} for rows in seen]
+    expected = labels.filter(toxicity.only_calibrates(F.col("doc_id")) & ~toxicity.is_held_out(F.col("doc_id"))).count()
+    assert sizes[0] == sizes[1] and sum(sizes[0].values()) == expected
