@@ -73,8 +73,11 @@ def config_report(spark: SparkSession, data_dir: str, roles: list[tuple[str, str
 
 def fit_modeling_rules(spark: SparkSession, joined: DataFrame, rc: dict[str, list[str]], labels: list[str]) -> RuleSet:
     """Mode, mean and vocabulary rules on the joined rows, plus the roles to replay them."""
-    num = rc["num"] + [c for c in rc["num_model"] if c not in rc["num"]]
-    rs = fit_rules(spark, joined, rc["cat"], num, scale=False)
+    rs = fit_rules(spark, joined, rc["cat"], list(dict.fromkeys(rc["num"] + rc["num_model"])), scale=False)
+    return with_roles(rs, joined, rc, labels)
+
+
+def with_roles(rs: RuleSet, joined: DataFrame, rc: dict[str, list[str]], labels: list[str]) -> RuleSet:
     types = dict(column_types(joined))
     pos = 0
     for role in ("id", "cat", "num", "num_model", "flag_default_false", "flag_default_null", "flag_yn"):
@@ -162,6 +165,15 @@ def apply_modeling_rules(df: DataFrame, rs: RuleSet, *, with_labels: bool = True
 def modeling_frame(spark: SparkSession, data_dir: str,
                    roles: list[tuple[str, str]] | None = None) -> tuple[DataFrame, RuleSet]:
     """The training table (lazy) and its fitted rules."""
+    joined, rc, labels = joined_extract(spark, data_dir, roles)
+    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    rs = fit_modeling_rules(spark, joined, rc, labels)
+    return apply_modeling_rules(joined, rs), rs
+
+
+def joined_extract(spark: SparkSession, data_dir: str,
+                   roles: list[tuple[str, str]] | None = None) -> tuple[DataFrame, dict[str, list[str]], list[str]]:
+    """The control month's extract with its targets, the columns of each role, and the labels."""
     snap = read_table(spark, data_dir, FEATURES)
     roles = roles if roles is not None else field_roles(spark, data_dir)
     rc = role_columns(roles, snap.columns, dict(column_types(snap)))
@@ -169,9 +181,7 @@ def modeling_frame(spark: SparkSession, data_dir: str,
     ext = control_extract(spark, data_dir, columns=used)
     targets = read_table(spark, data_dir, TARGETS)
     labels = label_columns(targets)
-    joined = ext.join(targets.select(KEY, *labels), KEY, "left").persist(StorageLevel.MEMORY_AND_DISK)
-    rs = fit_modeling_rules(spark, joined, rc, labels)
-    return apply_modeling_rules(joined, rs), rs
+    return ext.join(targets.select(KEY, *labels), KEY, "left"), rc, labels
 
 
 def ensure_modeling_dataset(spark: SparkSession, data_dir: str) -> tuple[str, str]:
