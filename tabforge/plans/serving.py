@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.latest import one_row_per_key
 from tabforge.operators.lookup import record_arrays, record_counts, record_json, records_for_ids, requested_ids
+from tabforge.operators.pages import record_pages
 from tabforge.operators.requests import REQUEST_FIELDS, parse_requests
 from tabforge.session import data_tag, work_dir
 from tabforge.sources.records import sample_record, scoring_records, write_records
@@ -71,6 +72,12 @@ def lookup_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_arrays(read_table(spark, data_dir, ACTIVITY), ids)
 
 
+def lookup_record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested customer id with its records, oldest first, in pages that a caller can fetch one by one."""
+    ids = requested_ids(read_table(spark, data_dir, LOOKUPS))
+    return record_pages(read_table(spark, data_dir, ACTIVITY), ids, ["activity_ts", "activity_id"])
+
+
 # ---- scoring records --------------------------------------------------------------
 
 
