@@ -1,44 +1,113 @@
 """Repeatable, exact class-stratified splits, folds and class quotas.
 
-Rows are put in a pseudo-random order by a seeded hash of their key (ties broken
-by a hash of the row's other values), and each row gets its exact rank within its
-class from a bucketed running count (see ``ranking``), never from a window over a
-whole class. Ranks depend only on the row values and the seed, so the same input
-gives the same split on every run and under any partitioning. Quotas are then
-simple rank cuts:
+Rows are put in a pseudo-random order by a seeded hash of their key, then of their
+other values. A quota is the first rows of a class in that order, so all it takes is
+the hash value at the quota's rank. That value is found by counting rows per range of
+hash values and looking closer at the range that holds the rank, a few times; then
+every row's side follows from its own hash. No row is sorted or sent to another task.
+The order depends only on the row values and the seed, so the same input gives the
+same split on every run and under any partitioning.
 
 * holdout: ``ceil(share * N)`` rows, divided between classes by largest remainder
-  (ties to the smaller class label), the first ranks of each class;
-* folds: train rows of a class dealt round-robin by rank, so fold sizes within a
-  class differ by at most one;
-* downsampling: the first ``quota`` ranks of each class.
+  (ties to the smaller class label), the first rows of each class;
+* folds: the train rows of a class in consecutive parts whose sizes differ by at most one;
+* downsampling: the first ``quota`` rows of each class.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections import defaultdict
+from functools import reduce
+from itertools import accumulate
+from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.operators.ranking import running_totals
+from tabforge.session import materialize
 
 DEFAULT_SEED = 1928
+STEP_BITS = 12  # a pass tells apart 2**12 parts of a range of hash values
+KEY_BITS = -1 << 32  # half of the order comes from the key
 
 
 def _scalar_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
 
 
-def with_class_rank(df: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED, out: str = "class_rank") -> DataFrame:
-    """Add the 1-based rank of each row within its class in seeded hash order."""
-    others = [c for c in _scalar_columns(df) if c not in (key, label)]
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    tb = F.xxhash64(F.lit(seed), *[F.col(c) for c in others]) if others else F.lit(0)
-    tmp = df.withColumn("_h", h).withColumn("_tb", tb).withColumn("_one", F.lit(1))
-    ranked = running_totals(tmp, [label], "_h", ["_one"], tiebreak=[F.col("_tb"), F.col(key)], prefix="_cum")
-    return ranked.withColumn(out, F.col("_cum_one").cast("long")).drop("_h", "_tb", "_one", "_cum_one")
+def row_order(df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Column:
+    """A number that orders the rows at random: by key, then by all other values. Only copies of a row share theirs."""
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    others = [F.col(c) for c in _scalar_columns(df) if c != key] + [F.array_sort(F.map_entries(c)) for c in maps]
+    by_key, by_row = F.xxhash64(F.lit(seed), F.col(key)), F.xxhash64(F.lit(seed), *others)
+    return by_key.bitwiseAND(F.lit(KEY_BITS)).bitwiseOR(by_row.bitwiseAND(F.lit(~KEY_BITS)))
+
+
+def values_at_ranks(rows: DataFrame, ranks: dict[object, list[int]]) -> dict[tuple, tuple[int, int, int]]:
+    """The value at each rank (from 1) of each class of ``rows`` (class, value), how many rows are below it and how many have it.
+
+    Ranks beyond a class have no entry. A pass counts the rows in 4,096 parts of each range that still holds a wanted
+    rank, so what is collected doesn't grow with the rows.
+    """
+    found = {}
+    ranges = {(c, -1 << 63, (1 << 63) - 1): [(rank, 0) for rank in set(own) if rank > 0] for c, own in ranks.items()}
+    for shift in [*range(64 - STEP_BITS, 0, -STEP_BITS), 0]:
+        ranges = {place: wanted for place, wanted in ranges.items() if wanted}
+        if not ranges:
+            break
+        inside = [F.col("class").eqNullSafe(F.lit(c)) & F.col("value").between(low, high) for c, low, high in ranges]
+        parts = rows.filter(reduce(or_, inside)).groupBy("class", F.shiftright("value", shift)).agg(
+            F.min("value").alias("low"), F.max("value").alias("high"), F.count(F.lit(1)).alias("n"))
+        parts, closer = sorted(parts.collect(), key=lambda part: part["low"]), defaultdict(list)
+        for (c, low, high), wanted in ranges.items():
+            own = [part for part in parts if part["class"] == c and low <= part["low"] <= high]
+            ends = list(accumulate(part["n"] for part in own))
+            for rank, below in wanted:
+                k = bisect_left(ends, rank - below)
+                if k == len(own):
+                    continue
+                below += ends[k] - own[k]["n"]
+                if own[k]["low"] == own[k]["high"]:
+                    found[c, rank] = (own[k]["low"], below, own[k]["n"])
+                else:
+                    closer[c, own[k]["low"], own[k]["high"]].append((rank, below))
+        ranges = closer
+    return found
+
+
+def in_parts(df: DataFrame, label: str, key: str, sizes: dict[object, list[int]], seed: int = DEFAULT_SEED, out: str = "part") -> DataFrame:
+    """Add the part (from 0) that each row belongs to when its class is dealt out in parts of the given ``sizes``.
+
+    Rows left over belong to the part after the last one, and so do classes without sizes.
+    """
+    ends = {c: list(accumulate(own)) for c, own in sizes.items()}
+    ordered = df.withColumn("_order", row_order(df, key, seed))
+    found = values_at_ranks(materialize(ordered.select(F.col(label).alias("class"), F.col("_order").alias("value"))), ends)
+
+    def passed(c: object, end: int) -> Column:
+        if end <= 0:
+            return F.lit(1)
+        return (F.col("_order") > found[c, end][0]).cast("int") if (c, end) in found else F.lit(0)
+
+    part = F.lit(max(map(len, ends.values()), default=0))
+    for c, own in ends.items():
+        part = F.when(F.col(label).eqNullSafe(F.lit(c)), reduce(add, [passed(c, end) for end in own], F.lit(0))).otherwise(part)
+    dealt = ordered.withColumn(out, part)
+    # Copies of one row share their place in the order; where a part ends among them, they are numbered.
+    cut = defaultdict(list)
+    for (c, end), (value, below, n) in found.items():
+        if end < below + n:
+            cut[c, value].append(end - below)
+    for (c, value), inner in cut.items():
+        among = F.col(label).eqNullSafe(F.lit(c)) & (F.col("_order") == value)
+        copies = materialize(dealt.filter(among).withColumn("_copy", F.monotonically_increasing_id()))
+        last = values_at_ranks(copies.select(F.col(label).alias("class"), F.col("_copy").alias("value")), {c: inner})
+        more = reduce(add, [(F.col("_copy") > last[c, k][0]).cast("int") for k in inner])
+        dealt = dealt.filter(~among).unionByName(copies.withColumn(out, F.col(out) + more).drop("_copy"))
+    return dealt.drop("_order")
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -61,30 +130,20 @@ def holdout_quotas(counts: dict, share: float = 0.1) -> dict:
     return quota
 
 
-def _quota_expr(label: str, quota: dict) -> F.Column:
-    e = F.lit(0)
-    for c, q in quota.items():
-        e = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(e)
-    return e
-
-
 def stratified_split(df: DataFrame, label: str, key: str, share: float = 0.1, seed: int = DEFAULT_SEED,
                      n_folds: int = 3) -> DataFrame:
     """Add ``split`` ('holdout' / 'train') and ``fold`` (0..n_folds-1 for train rows, NULL for holdout)."""
-    quota = holdout_quotas(class_counts(df, label), share)
-    ranked = with_class_rank(df, label, key, seed)
-    q = _quota_expr(label, quota)
-    is_hold = F.col("class_rank") <= q
-    fold = F.when(~is_hold, F.pmod(F.col("class_rank") - q - 1, F.lit(n_folds)).cast("int"))
-    return ranked.withColumn("split", F.when(is_hold, F.lit("holdout")).otherwise(F.lit("train"))).withColumn(
-        "fold", fold
-    ).drop("class_rank")
+    counts = class_counts(df, label)
+    quota = holdout_quotas(counts, share)
+    sizes = {c: [quota[c], *[(n - quota[c] + k) // n_folds for k in range(n_folds - 1)]] for c, n in counts.items()}
+    held_out = F.col("_part") == 0
+    dealt = in_parts(df, label, key, sizes, seed, "_part").withColumn("split", F.when(held_out, "holdout").otherwise("train"))
+    return dealt.withColumn("fold", F.when(~held_out, F.col("_part") - 1)).drop("_part")
 
 
 def downsample(df: DataFrame, label: str, key: str, quotas: dict, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(quota, available) rows of each class, drawn without replacement by seeded hash order."""
-    ranked = with_class_rank(df, label, key, seed)
-    return ranked.filter(F.col("class_rank") <= _quota_expr(label, quotas)).drop("class_rank")
+    return in_parts(df, label, key, {c: [n] for c, n in quotas.items()}, seed, "_part").filter("_part = 0").drop("_part")
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,11 +1,12 @@
 """Laws of the stratified split, the folds, downsampling and class weights."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabforge.operators.sampling import class_weights, downsample, holdout_quotas, sample_rows, stratified_split
+from tabforge.operators.sampling import class_weights, downsample, holdout_quotas, in_parts, row_order, sample_rows, stratified_split, values_at_ranks
 
 
 def test_holdout_quotas_largest_remainder():
@@ -71,3 +72,31 @@ def test_class_weights(labelled):
     n1 = labelled.filter("churned = 1").count()
     w = {r["churned"]: r["weight"] for r in out.select("churned", "weight").distinct().collect()}
     assert w[0] == 1.0 and w[1] == pytest.approx(n0 / n1)
+
+
+def test_values_at_ranks_equal_sorting(spark):
+    rng = random.Random(3)
+    wide = [rng.randrange(-(1 << 63), 1 << 63) for _ in range(500)]
+    near = [7, 7, 7, 8, 9, 9, -(1 << 63), (1 << 63) - 1] + [(1 << 40) + rng.randrange(300) for _ in range(500)]
+    rows = spark.createDataFrame([(c, v) for c, vs in (("a", wide), (None, near)) for v in vs], "class string, value long")
+    ranks = [0, 1, 2, 3, 4, 250, 499, 500, 508, 509]
+    expected = {}
+    for c, vs in (("a", sorted(wide)), (None, sorted(near))):
+        expected |= {(c, r): (vs[r - 1], vs.index(vs[r - 1]), vs.count(vs[r - 1])) for r in ranks if 0 < r <= len(vs)}
+    assert values_at_ranks(rows, {"a": ranks, None: ranks, "absent": [1]}) == expected
+
+
+def test_parts_end_among_copies_and_no_row_moves(spark):
+    rows = [(1, 0, {"a": 1})] * 50 + [(k, 0, {"a": k}) for k in range(2, 12)] + [(1, 1, None)] * 7 + [(3, None, None)] * 3
+    df = spark.createDataFrame(rows, "k long, y int, m map<string,int>").repartition(4)
+    dealt = in_parts(df, "y", "k", {0: [13, 9, 20], 1: [0, 3], None: [9]}, out="p")
+    sizes = {(r["y"], r["p"]): r["count"] for r in dealt.groupBy("y", "p").count().collect()}
+    assert sizes == {(0, 0): 13, (0, 1): 9, (0, 2): 20, (0, 3): 18, (1, 1): 3, (1, 2): 4, (None, 0): 3}
+    again = in_parts(df.repartition(7), "y", "k", {0: [13, 9, 20], 1: [0, 3], None: [9]}, out="p")
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, again.collect())) and dealt.drop("p").columns == df.columns
+    different = spark.range(2000).selectExpr("id AS k", "id % 2 AS y")
+    first = downsample(different, "y", "k", {0: 30, 1: 40})
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    order = [(r["y"], r["o"], r["k"]) for r in different.withColumn("o", row_order(different, "k")).collect()]
+    assert {r["k"] for r in first.collect()} == {k for y, n in ((0, 30), (1, 40)) for _, _, k in sorted(o for o in order if o[0] == y)[:n]}
+    assert downsample(different.filter("k < 0"), "y", "k", {0: 30}).count() == 0
