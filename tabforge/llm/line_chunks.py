@@ -4,10 +4,11 @@ A text is cut into chunks of whole lines where its content says so: a rolling ha
 over pairs of line hashes marks a boundary wherever it is smaller than its two
 neighbours. Lines added or removed elsewhere don't move these boundaries, so a
 long shared passage is cut alike in every document. Every chunk has at least two
-lines (a text of one line is one chunk and is left alone). A short passage may hold
-no whole chunk, and a long one has edges outside its chunks, so every two neighbouring
-lines are looked up as well. Passages, that is chunks and pairs, whose hash occurs more
-than once are compared byte by byte with the first one, and lines of equal ones go.
+lines (a text of one line is one chunk and is left alone). Chunks that occur again settle
+most of what is shared. A short passage may hold no whole chunk, and a long one has edges
+outside its chunks, so every two neighbouring lines are looked up as well, but for those inside
+a later copy of a chunk: they go with it. Passages, that is chunks and pairs, whose hash occurs
+more than once are compared byte by byte with the first one, and lines of equal ones go.
 
 Only hashes are grouped over all passages, with partial results per task. Texts are
 dealt out by document once, for the comparison and for the removal; a passage that a
@@ -63,11 +64,48 @@ def line_pairs(lines: Column) -> Column:
     return F.filter(pairs, lambda pair: pair["end"].isNotNull())
 
 
-def passages(chunks: Column) -> Column:
-    """``start``, ``end`` and ``hash`` of each chunk of several lines and of each pair of lines."""
-    whole = F.filter(F.arrays_zip(chunks["starts"].alias("start"), chunks["ends"].alias("end")), lambda chunk: chunk["end"] - chunk["start"] > 1)
-    return F.transform(F.array_union(whole, line_pairs(chunks["lines"])), lambda p: F.struct(
-        p["start"].alias("start"), p["end"].alias("end"), F.xxhash64(passage_text(chunks["lines"], p)).alias("hash")))
+def hashed(lines: Column, passages: Column) -> Column:
+    """``passages`` (start, end) with the ``hash`` of their text."""
+    return F.transform(passages, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.xxhash64(passage_text(lines, p)).alias("hash")))
+
+
+def whole_chunks(chunks: Column) -> Column:
+    """``start``, ``end`` and ``hash`` of each chunk of several lines."""
+    spans = F.arrays_zip(chunks["starts"].alias("start"), chunks["ends"].alias("end"))
+    return hashed(chunks["lines"], F.filter(spans, lambda chunk: chunk["end"] - chunk["start"] > 1))
+
+
+def with_own(keyed: DataFrame, own: DataFrame, how: str) -> DataFrame:
+    """``keyed`` joined with what ``own`` says about each document."""
+    own = own.withColumnsRenamed({k: f"own_{k}" for k in KEY})
+    return keyed.join(own, [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in KEY], how).drop(*[f"own_{k}" for k in KEY])
+
+
+def place() -> Column:
+    return F.struct(*KEY, "start", "end")
+
+
+def repeated(found: DataFrame) -> DataFrame:
+    """``hash, first``: the first place of each passage that has several."""
+    groups = found.groupBy("hash").agg(F.min(place()).alias("first"), F.max(place()).alias("last"))
+    return groups.filter(F.col("first") != F.col("last")).drop("last")
+
+
+def passages(keyed: DataFrame) -> DataFrame:
+    """``doc_id, tag, start, end, hash`` of all chunks of several lines, and of the pairs of lines outside later copies of chunks.
+
+    Should two chunks share a hash by chance, the pairs of the later one aren't looked up, and its lines stay.
+    """
+    chunks = keyed.select(*KEY, F.explode(bind(line_chunks(F.col("row.text")), whole_chunks)).alias("p")).select(*KEY, "p.*")
+    later = chunks.join(repeated(chunks), "hash").filter(place() != F.col("first"))
+    copies = later.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("copies"))
+
+    def outside(pair: Column) -> Column:
+        return ~F.coalesce(F.exists("copies", lambda c: (c["start"] <= pair["start"]) & (pair["end"] <= c["end"])), F.lit(False))
+
+    lines = bind(F.col("row"), lambda row: F.split(row["text"], "\n", -1))
+    pairs = bind(lines, lambda own: hashed(own, F.filter(line_pairs(own), outside)))
+    return chunks.unionByName(with_own(keyed, copies, "left").select(*KEY, F.explode(pairs).alias("p")).select(*KEY, "p.*"))
 
 
 def repeated_lines(keyed: DataFrame) -> DataFrame:
@@ -75,14 +113,11 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
 
     The first of equal passages by doc_id, tag and position stays, also where the next one overlaps it.
     """
-    found = keyed.select(*KEY, F.explode(bind(line_chunks(F.col("row.text")), passages)).alias("p")).select(*KEY, "p.*")
-    place = F.struct(*KEY, "start", "end")
-    groups = found.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    found = passages(keyed)
     overlaps = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("tag") == F.col("first.tag")) & (F.col("first.end") > F.col("start"))
-    member = F.struct("start", "end", "hash", (place == F.col("first")).alias("is_first"), F.when(overlaps, F.col("first.end")).otherwise(F.col("start")).alias("begin"))
-    members = found.join(groups, "hash").groupBy(*KEY).agg(F.collect_set(member).alias("members"))
-    members = members.select(*[F.col(k).alias(f"member_{k}") for k in KEY], "members")
-    joined = keyed.join(members, [F.col(k).eqNullSafe(F.col(f"member_{k}")) for k in KEY])
+    member = F.struct("start", "end", "hash", (place() == F.col("first")).alias("is_first"), F.when(overlaps, F.col("first.end")).otherwise(F.col("start")).alias("begin"))
+    members = found.join(repeated(found), "hash").groupBy(*KEY).agg(F.collect_set(member).alias("members"))
+    joined = with_own(keyed, members, "inner")
 
     def held(own: Callable[[Column], Column]) -> DataFrame:
         # Binding the whole row keeps its columns, so that this join and the removal share one exchange of the texts.
@@ -113,7 +148,7 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("tag"), F.struct("*").alias("row"))
     gone = repeated_lines(keyed)
-    joined = keyed.join(gone.select(*[F.col(k).alias(f"gone_{k}") for k in KEY], "gone"), [F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in KEY], "left")
+    joined = with_own(keyed, gone, "left")
     text = F.col("row.text")
     cleaned = bind(F.split(text, "\n", -1), lambda own: bind(remaining_lines(own, F.col("gone")), lambda lines: F.struct(
         F.array_join(lines, "\n").alias("text"), F.size(own).alias("n_lines"), (F.size(own) - F.size(lines)).alias("n_removed"))))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tabforge.llm.decontamination import MASKS, STRETCH, drop_leaks, find_leaks
-from tabforge.llm.line_chunks import drop_repeated_chunks, without_repeated_chunks
+from tabforge.llm.line_chunks import drop_repeated_chunks, passages, without_repeated_chunks
 from tabforge.llm.repeated_passages import remove_repeats, sliding
 from tabforge.llm.words import text_slices
 
@@ -84,6 +84,14 @@ def test_shared_lines_go_but_for_the_first_copy(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5, 6, 7, 8]
 
 
+def test_pairs_inside_later_copies_of_a_chunk_are_not_looked_up(spark):
+    shared = [f"s{i}" for i in range(40)]
+    rows = [(1, lines("a", "b", *shared, "c")), (2, lines("d", *shared, "e")), (3, lines(*[f"own {i}" for i in range(40)]))]
+    keyed = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", F.xxhash64("text").alias("tag"), F.struct("*").alias("row"))
+    pairs = {r["doc_id"]: r["n"] for r in passages(keyed).select("doc_id", "start", "end").distinct().filter("end - start = 2").groupBy("doc_id").agg(F.count("*").alias("n")).collect()}
+    assert pairs[1] == 42 and pairs[3] == 39 and pairs[2] < 30
+
+
 def test_repeats_within_a_text_and_repeated_rows(spark):
     block = [f"b{i}" for i in range(30)]
     text = lines(*block, "x", "y", *block)
