@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.session import materialize
+
 PROJECTIONS = 8
 CONFIDENCE = 0.95  # that a neighbour nearer than those found would have been visited
 LEAF_ROWS, TREE_ROWS = 256, 1 << 15
@@ -146,7 +148,7 @@ def usable(vector: Column) -> Column:
     return ~F.coalesce(odd, F.lit(True)) & F.exists(number, lambda x: x != 0)
 
 
-def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5, query_bytes: int = QUERY_BYTES) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` rows of largest cosine found, ties by smaller id.
 
     ``table`` has vec_id and embedding; ``is_query`` picks the queries by vec_id, and each is compared with all rows but
@@ -159,20 +161,21 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame
     rows = rows.filter(F.size("embedding") == dims).groupBy("vec_id").agg(F.min("embedding").alias("vector"))
     # Of equal vectors, the k + 1 smallest ids are all that any query can need.
     smallest = rows.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))).filter(F.col("place") <= k + 1)
-    points = smallest.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
+    points = materialize(smallest.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
     queries = rows.filter(is_query)
     asked = points.join(queries.select("vector").distinct(), "vector", "left_semi").select(F.get("ids", F.lit(0)).alias("key"), "vector")
-    blocks = max(1, math.ceil(asked.count() * dims * 8 / QUERY_BYTES))
+    blocks = max(1, math.ceil(asked.count() * dims * 8 / query_bytes))
     kind = table.schema["vec_id"].dataType.simpleString()
+    nearest = Window.partitionBy("key").orderBy(F.desc("score"), F.get("ids", F.lit(0)))
     found = None
-    for block in range(blocks):
+    for block in range(blocks):  # each block's result is written before the next one's vectors are collected
         own = asked.filter(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block).collect()
         vectors = np.array([r["vector"] for r in own], np.float64).reshape(len(own), dims)
         part = points if own else points.limit(0)
         part = part.mapInArrow(tree_search([r["key"] for r in own], vectors, k + 1), f"key {kind}, ids array<{kind}>, score double")
+        part = materialize(part.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= k + 1).drop("place"))
         found = part if found is None else found.union(part)
-    nearest = Window.partitionBy("key").orderBy(F.desc("score"), F.get("ids", F.lit(0)))
-    found = found.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= k + 1).select("key", "score", F.explode("ids").alias("near"))
+    found = found.select("key", "score", F.explode("ids").alias("near"))
     keyed = queries.join(points.select("vector", F.get("ids", F.lit(0)).alias("key")), "vector").select(F.col("vec_id").alias("query_id"), "key")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "near")
     pairs = keyed.join(found, "key").filter(F.col("near") != F.col("query_id"))
