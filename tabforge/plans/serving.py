@@ -67,7 +67,7 @@ def lookup_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested customer id with one JSON array of all its records (``[]`` when none)."""
+    """Each requested customer id with one JSON array of all its records (``[]`` when none), long ones in several rows."""
     ids = requested_ids(read_table(spark, data_dir, LOOKUPS))
     return record_arrays(read_table(spark, data_dir, ACTIVITY), ids)
 

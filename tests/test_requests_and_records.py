@@ -110,6 +110,19 @@ def test_lookup_arrays_match_record_rows(spark):
         assert all("memo" in p for p in parsed)
 
 
+def test_long_lookup_arrays_come_in_pieces_of_limited_size(spark):
+    rows = [(i, 7) for i in range(500)] + [(500, 7)] * 3 + [(1, 8)] * 40 + [(None, 9)]
+    acts = spark.createDataFrame(rows, "activity_id bigint, customer_key bigint")
+    ids = spark.createDataFrame([(7,), (8,), (9,), (-1,)], "customer_key bigint")
+    got = record_arrays(acts, ids, chunks=2, chunk_records=10).orderBy("customer_key", "piece").collect()
+    for k in (7, 8, 9, -1):
+        own, expected = [r for r in got if r["customer_key"] == k], sorted(i or 0 for i, key in rows if key == k)
+        array = json.loads("".join(r["records"] for r in own))
+        assert sorted(r["activity_id"] or 0 for r in array) == expected
+        assert {(r["n_records"], r["n_pieces"]) for r in own} == {(len(expected), len(own))}
+    assert max(r["records"].count("{") for r in got if r["customer_key"] == 7) < 60
+
+
 def test_compare_sql_over_views(spark, tmp_path):
     from tabforge.plans.compare import compare_sql
 
