@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tabforge.operators.boosting import Model, binned_table, feature_layout, fit_models, score_rows
 from tabforge.operators.metrics import exact_auc
 from tabforge.operators.trees import Fit
-from tabforge.plans.training import eliminate_features, grid_search, holdout_metric_rows, rank_candidates, ranking
+from tabforge.plans.modeling import modeling_rules
+from tabforge.plans.training import eliminate_features, grid_search, holdout_metric_rows, learning_rows, rank_candidates, ranking
 
 TRAIN, STOP, TEST = frozenset([2, 4]), frozenset([3, 5]), frozenset([0, 1])
 
@@ -35,6 +36,18 @@ def same(model, other):
     return model.forest == other.forest
 
 
+def test_rows_are_packed_in_large_blocks_and_indicators_in_codes(spark, data, sf0001):
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    try:
+        spark.conf.set(batch, "50")
+        assert binned_table(data, feature_layout(data, ["a"], [])).blocks.count() == 3
+    finally:
+        spark.conf.set(batch, usual)
+    rows = learning_rows(spark, sf0001, modeling_rules(spark, sf0001), "churned")
+    assert "codes" in rows.columns and not any(t.startswith("map") for _, t in rows.dtypes)
+
+
 def test_joint_fits_equal_each_fit_alone_in_one_task_or_many(table):
     fits = [Fit(0.3, 4, TRAIN, STOP, TEST, trees=12, patience=3), Fit(0.1, 12, TRAIN, STOP, TEST, trees=4, dropout=0.5, seed=3)]
     joint = fit_models(table, fits)
