@@ -21,14 +21,15 @@ def start_lookup_answers(spark: SparkSession, source: str, counts_path: str, out
     """Answer each lookup request with its customer's record count; append to ``out``.
 
     A stream-static left join against the per-customer counts; the file sink's
-    commit log makes every micro-batch land exactly once across restarts.
+    commit log makes every micro-batch land exactly once across restarts. The counts grow
+    with the customers, so they are joined in partitions and never sent whole to every task.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     reqs = reader.parquet(source)
-    counts = spark.read.parquet(counts_path)
+    counts = spark.read.parquet(counts_path).hint("merge")
     n = F.coalesce(F.col("n_records"), F.lit(0)).cast("bigint")
     answers = reqs.join(counts, KEY, "left").select("lookup_id", KEY, n.alias("n_records"), (n > 0).alias("found"))
     w = answers.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")

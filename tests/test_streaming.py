@@ -80,6 +80,18 @@ def test_lookup_stream_counts(spark, tmp_path):
     assert got == {1: (5, True), 2: (0, False), 3: (0, False), 4: (3, True)}
 
 
+def test_lookup_stream_sends_no_table_of_counts_to_every_task(spark, tmp_path, capsys):
+    src, out = str(tmp_path / "requests"), str(tmp_path / "out")
+    spark.createDataFrame([(1, 7), (2, None)], "lookup_id long, customer_key long").write.parquet(src)
+    SL.write_record_counts(spark.createDataFrame([(7,), (7,), (8,)], "customer_key long"), out + "/counts")
+    query = SL.start_lookup_answers(spark, src, out + "/counts", out + "/ans", out + "/ckpt")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert sorted(tuple(r) for r in spark.read.parquet(out + "/ans").collect()) == [(1, 7, 2, True), (2, None, 0, False)]
+
+
 def test_transform_stream_fills_and_encodes(spark, tmp_path):
     from tabforge.operators.rules import RuleSet
 
