@@ -102,7 +102,8 @@ def test_few_or_no_candidates(spark):
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r)[:3] for r in nearest_vectors(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
     assert nearest_vectors(two.filter("vec_id = 0"), F.col("vec_id") == 0).count() == 0
-    few = spark.createDataFrame(rows[:300], "vec_id long, embedding array<float>")
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(2).normal(size=(300, 16)))]
+    few = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     at_once, in_blocks = (nearest_vectors(few, F.col("vec_id") % 10 == 0, query_bytes=n).collect() for n in (1 << 20, 1000))
     assert len(at_once) == 150 and sorted(at_once) == sorted(in_blocks)
     assert nearest_vectors(two.filter("vec_id > 5"), F.col("vec_id") == 0).count() == 0
