@@ -35,7 +35,11 @@ def customer_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     # Whole days before the extract's are complete; of its own day, records count one by one.
     days = acts.groupBy(KEY, "snapshot_month", day).agg(*sums)
     whole = days.join(extracts, [KEY, "snapshot_month"]).filter(F.col("day") < F.date_trunc("day", "extracted_at")).drop("day", "extracted_at")
-    last = acts.join(extracts.withColumn("day", F.date_trunc("day", "extracted_at")), [KEY, "snapshot_month"])
+    extracts = extracts.withColumn("day", F.date_trunc("day", "extracted_at"))
+    # Extracts are taken on a few days a month: records of other days are left out before any is sent to another task.
+    taken = F.broadcast(extracts.select("snapshot_month", F.col("day").alias("taken")).distinct())
+    last = acts.join(taken, (acts["snapshot_month"] == taken["snapshot_month"]) & (F.date_trunc("day", "ingested_at") == F.col("taken")), "left_semi")
+    last = last.join(extracts, [KEY, "snapshot_month"])
     last = last.filter((F.date_trunc("day", "ingested_at") == F.col("day")) & (F.col("ingested_at") <= F.col("extracted_at")))
     last = last.groupBy(KEY, "snapshot_month").agg(*sums)
     counts = ["n_records", "n_purchases", "n_support_calls"]

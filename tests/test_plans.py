@@ -8,7 +8,7 @@ import pytest
 
 from tabforge.operators.counts import value_counts
 from tabforge.operators.stats import numeric_profile
-from tabforge.plans import extract, monitoring, serving, training
+from tabforge.plans import activity, extract, monitoring, serving, training
 from tabforge.sources.tables import FEATURES, read_table
 
 
@@ -58,3 +58,14 @@ def test_no_python_and_no_single_partition(spark, sf001, job):
 def test_lookup_filter_reaches_scan(spark, sf001):
     text = _formatted(serving.lookup_one_customer(spark, sf001))
     assert "EqualTo(customer_key,4990000017)" in text
+
+
+def test_activity_of_other_days_is_left_out_before_the_join_with_extracts(spark, sf0001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")  # as for extracts of any size
+        text = plan_text(activity.customer_activity_features(spark, sf0001))
+    finally:
+        spark.conf.set(limit, usual)
+    assert re.search(r"BroadcastHashJoin LeftSemi", text)
