@@ -3,12 +3,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabforge.operators.boosting import Model, binned_table, feature_layout, fit_models, score_rows
 from tabforge.operators.metrics import exact_auc
-from tabforge.operators.trees import Fit
+from tabforge.operators.trees import Block, BlockRows, Fit, Forest, Layout, Route, boost
 from tabforge.plans.modeling import modeling_rules
 from tabforge.plans.training import eliminate_features, grid_search, holdout_metric_rows, learning_rows, rank_candidates, ranking
 
@@ -58,6 +59,34 @@ def test_joint_fits_equal_each_fit_alone_in_one_task_or_many(table):
     assert len(joint[0].forest.trees) in (12, joint[0].forest.best + 3)
 
 
+def test_rows_are_found_without_walking_and_summed_once_for_two_siblings():
+    # Made-up bins: two numbers and a column of four codes, and labels that depend on all of them.
+    draw = np.random.default_rng(3)
+    layout = Layout(("a", "b"), (tuple(range(1, 40)), tuple(range(1, 30))), (("x", "y", "z"),))
+    values = np.stack([draw.integers(0, n, 20_000) for n in (40, 30, 4)], axis=1).astype(float)
+    label = (draw.random(20_000) < (values[:, 0] * values[:, 1] % 7 + values[:, 2]) / 12).astype(float)
+    bins, seen = layout.place(values), []
+
+    class Watched(BlockRows):
+        def histograms(self, asks):
+            sums = super().histograms(asks)
+            seen.append(sums[0][2][:, :40].sum())
+            return sums
+
+    rows = Watched(Block.of([(bins, label, np.ones(20_000), np.zeros(20_000, int))], layout), layout)
+    tree = boost({0: Fit(0.3, 150, frozenset([0]), trees=1)}, {0: Forest(0.0)}, rows)[0].trees[0]
+    assert seen[0] == 20_000 and max(seen[1:]) <= 10_000
+    leaves = [n for n, cut in enumerate(tree.cut) if cut < 0]
+    assert len(leaves) == 150
+    found = {int(r): leaves[s] for rs, ss in Route(tree, leaves, layout).arrivals(layout.grouped(bins).astype(int), layout) for r, s in zip(rs, ss)}
+    for row in range(20_000):
+        node = 0
+        while (cut := tree.cut[node]) >= 0:
+            x = bins[row, layout.feature[cut]]
+            node = tree.left[node] if (x <= cut if layout.ordered[cut] else x == cut) else tree.right[node]
+        assert found[row] == node
+
+
 def test_a_stopped_fit_goes_on_from_the_stored_trees(spark, table, tmp_path):
     path, fit = f"{tmp_path}/trees.json", Fit(0.3, 4, TRAIN, STOP, TEST, trees=12, dropout=0.3)
     whole = fit_models(table, [fit])[0]
