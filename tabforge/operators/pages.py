@@ -18,7 +18,7 @@ from tabforge.operators.lookup import record_json
 from tabforge.session import materialize, ship_package
 
 PAGE_CHARS = 65_536
-BLOCK_BITS = 17  # at most 2**17 records a block
+BLOCK_BITS = 13  # at most 2**13 records a block: a task holds a block's texts several times
 
 
 def page_after(sizes: np.ndarray, room: int) -> np.ndarray:

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tabforge.operators.lookup import requested_ids
-from tabforge.operators.pages import PAGE_CHARS, record_pages
+from tabforge.operators.pages import BLOCK_BITS, PAGE_CHARS, record_pages
 from tabforge.plans import serving
 
 
@@ -42,6 +42,10 @@ def test_pages_equal_a_plain_loop(spark):
         assert [tuple(r) for r in got if r["customer_key"] == 9] == [(9, 1, 0, "[]", None)]
 
 
+def test_a_block_of_wide_records_is_small():
+    assert 2**BLOCK_BITS * 2000 <= 16 << 20  # characters that one task holds at a time
+
+
 def test_every_requested_history_is_complete(spark, sf0001):
     pages = serving.lookup_record_pages(spark, sf0001).persist()
     wanted = {tuple(r) for r in serving.lookup_request_summary(spark, sf0001).filter("customer_key is not null").select("customer_key", "n_records").collect()}
