@@ -92,12 +92,20 @@ def apply_saved_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_with_schema(spark, p["applied_values"], p["applied_schema"])
 
 
+def transformed_by_month(rows: DataFrame, rs: RuleSet) -> DataFrame:
+    """Rows with the rules applied, in order of month within partitions, as writing by month needs them.
+
+    They are sorted before the maps make them many times as wide.
+    """
+    return apply_rules(rows.sortWithinPartitions("snapshot_month"), rs)
+
+
 def transform_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month of the current feature table transformed by December's rules, written by month."""
     p = transform_paths(spark, data_dir)
     rs = load_transform_rules(spark, data_dir)
     cur = current_snapshot(read_table(spark, data_dir, FEATURES))
-    out = apply_rules(cur, rs)
+    out = transformed_by_month(cur, rs)
     out.write.mode("overwrite").partitionBy("snapshot_month").parquet(p["history"])
     back = spark.read.schema(out.schema).parquet(p["history"])
     return back.select(*out.columns)

@@ -8,7 +8,7 @@ import pytest
 
 from tabforge.operators.counts import value_counts
 from tabforge.operators.stats import numeric_profile
-from tabforge.plans import activity, extract, monitoring, serving, training
+from tabforge.plans import activity, extract, monitoring, serving, training, transform
 from tabforge.sources.tables import FEATURES, read_table
 
 
@@ -35,6 +35,13 @@ def test_control_extract_reads_only_needed_columns(spark, sf001):
     assert "EqualTo(snapshot_month" in text
 
 
+def test_months_are_sorted_before_the_maps_are_built(spark, sf0001):
+    rules = transform.load_transform_rules(spark, sf0001)
+    text = plan_text(transform.transformed_by_month(read_table(spark, sf0001, FEATURES), rules))
+    tree = text.split("\n\n")[0]
+    assert tree.index("Project") < tree.index("Sort") < tree.index("Scan parquet")
+
+
 def _formatted(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
