@@ -14,6 +14,8 @@ together is compared as a whole, and only runs that share a bucket but differ ar
 3. first runs that share their bucket with a different one are compared window by window.
 
 Each step is an aggregate of fixed size per key, so a passage that a third of all documents hold makes one row per task.
+Most of the disk space goes to what is shuffled, so texts travel compressed, positions in two bytes where they
+fit, and buckets have short names: runs that share one by chance are told apart like any others.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.repeated_passages import sliding
 from tabforge.llm.words import BASE, INVERSE, byte_codes, byte_slices, mix, powers
 
 SLICE_BYTES = 1 << 20
+CODEC = "zstd"
+BUCKET_BITS = 48
 
 
 class Runs(NamedTuple):
@@ -81,7 +85,8 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     edges = np.flatnonzero(new)
     start, end = edges[:-1], edges[1:] - 1
     start, end = start[whole[start]], end[whole[start]]
-    return Runs(refine(grams, part[start], window - reach + 1, window), start, end, np.searchsorted(offsets, start, side="right") - 1, grams)
+    bucket = refine(grams, part[start], window - reach + 1, window) >> np.uint64(64 - BUCKET_BITS)
+    return Runs(bucket, start, end, np.searchsorted(offsets, start, side="right") - 1, grams)
 
 
 def first_of_each(*keys: np.ndarray) -> np.ndarray:
@@ -92,13 +97,21 @@ def first_of_each(*keys: np.ndarray) -> np.ndarray:
     return np.sort(order[new])  # lexsort is stable, so a group starts with its first row
 
 
-def listed(column: pa.Array, offsets: np.ndarray, begin: int, end: int) -> np.ndarray:
-    """Positions in a slice that the rows' lists name, marked in an array; a NULL list names none."""
-    lists = column.slice(begin, end - begin)
-    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    at = np.repeat(offsets[:-1], sizes) + lists.flatten().to_numpy(zero_copy_only=False)
+def position_lists(name: str, chosen: Column | None = None) -> list[Column]:
+    """Lists of the chosen positions: ``name`` has those below 2**15, in half the space, and ``far_<name>`` the others."""
+    start, chosen = F.col("start"), F.lit(True) if chosen is None else chosen
+    near = start < 1 << 15
+    return [F.collect_list(F.when(chosen & near, start.cast("short"))).alias(name), F.collect_list(F.when(chosen & ~near, start)).alias(f"far_{name}")]
+
+
+def listed(batch: pa.RecordBatch, name: str, offsets: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """Positions in a slice that the rows' :func:`position_lists` name, marked in an array; a NULL list names none."""
     marked = np.zeros(offsets[-1] + 1, bool)
-    marked[at[at < np.repeat(offsets[1:], sizes)]] = True
+    for column in (batch[name], batch[f"far_{name}"]):
+        lists = column.slice(begin, end - begin)
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        at = np.repeat(offsets[:-1], sizes) + lists.flatten().to_numpy(zero_copy_only=False)
+        marked[at[at < np.repeat(offsets[1:], sizes)]] = True
     return marked
 
 
@@ -112,12 +125,32 @@ def windows_of(runs: Runs, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 Batches = Iterable[pa.RecordBatch]
 
 
+def packed_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, the text's ``size`` in bytes and the compressed text; a NULL text is empty."""
+    for batch in batches:
+        for begin, end, data, offsets in byte_slices(batch["text"], SLICE_BYTES):
+            packed = [pa.compress(data[a:b].tobytes(), CODEC, asbytes=True) for a, b in zip(offsets[:-1], offsets[1:])]
+            columns = {"doc_id": batch["doc_id"].slice(begin, end - begin), "size": pa.array(np.diff(offsets)), "packed": pa.array(packed, pa.binary())}
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def unpacked_slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """What :func:`byte_slices` gives for the texts of a batch of :func:`packed_texts`; one slice is unpacked at a time."""
+    sizes = batch["size"].to_numpy(zero_copy_only=False)
+    offsets, begin = np.concatenate([[0], np.cumsum(sizes)]), 0
+    while begin < len(sizes):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1)
+        texts = [pa.decompress(batch["packed"][i].as_buffer(), int(sizes[i]), CODEC, asbytes=True) for i in range(begin, end) if sizes[i]]
+        yield begin, end, np.frombuffer(b"".join(texts), np.uint8), offsets[begin : end + 1] - offsets[begin]
+        begin = end
+
+
 def each_slice(window: int, work: Callable[..., pa.RecordBatch]) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """Apply ``work(batch, begin, end, data, offsets, runs)`` to slices of bounded size."""
+    """Apply ``work(batch, begin, end, data, offsets, runs)`` to slices of bounded size, of texts as they are or packed."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in byte_slices(batch["text"], SLICE_BYTES):
+            for begin, end, data, offsets in unpacked_slices(batch) if "packed" in batch.schema.names else byte_slices(batch["text"], SLICE_BYTES):
                 yield work(batch, begin, end, data, offsets, window_runs(data, offsets, window))
 
     return run
@@ -125,7 +158,7 @@ def each_slice(window: int, work: Callable[..., pa.RecordBatch]) -> Callable[[Ba
 
 def places(batch: pa.RecordBatch, begin: int, offsets: np.ndarray, text: np.ndarray, at: np.ndarray, **names: np.ndarray) -> pa.RecordBatch:
     """Rows of hashes with ``doc_id`` and the position ``at`` in its text."""
-    columns = {k: pa.array(v.view(np.int64)) for k, v in names.items()}
+    columns = {k: pa.array(v.view(f"i{v.itemsize}")) for k, v in names.items()}
     return pa.RecordBatch.from_pydict(columns | {"doc_id": batch["doc_id"].take(pa.array(text + begin)), "start": pa.array((at - offsets[text]).astype(np.int32))})
 
 
@@ -135,7 +168,7 @@ def all_runs(batch, begin, end, data, offsets, runs: Runs) -> pa.RecordBatch:
 
 def unsettled_runs(window: int) -> Callable[..., pa.RecordBatch]:
     def find(batch, begin, end, data, offsets, runs: Runs) -> pa.RecordBatch:
-        at = np.flatnonzero(~listed(batch["single"], offsets, begin, end)[runs.start])
+        at = np.flatnonzero(~listed(batch, "single", offsets, begin, end)[runs.start])
         ends = [refine(runs.grams, x[at], window, window) for x in (runs.start, runs.end)]
         name = mix(ends[0] * BASE + ends[1] * INVERSE + (runs.end - runs.start)[at].astype(np.uint64))
         first = first_of_each(runs.text[at], runs.bucket[at], name)
@@ -147,18 +180,19 @@ def unsettled_runs(window: int) -> Callable[..., pa.RecordBatch]:
 
 def contested_windows(window: int) -> Callable[..., pa.RecordBatch]:
     def find(batch, begin, end, data, offsets, runs: Runs) -> pa.RecordBatch:
-        at, run = windows_of(runs, np.flatnonzero(listed(batch["contested"], offsets, begin, end)[runs.start]))
+        at, run = windows_of(runs, np.flatnonzero(listed(batch, "contested", offsets, begin, end)[runs.start]))
         name = refine(runs.grams, at, window, window)
         first = first_of_each(runs.text[run], runs.bucket[run], name)
         at, run = at[first], run[first]
-        return places(batch, begin, offsets, runs.text[run], at, bucket=runs.bucket[run], name=name[first])
+        # Equal windows have one bucket, so here it only makes the name longer.
+        return places(batch, begin, offsets, runs.text[run], at, bucket=runs.bucket[run].astype(np.uint16), name=name[first])
 
     return find
 
 
 def cut_repeats(window: int, with_bytes: bool) -> Callable[..., pa.RecordBatch]:
     def cut(batch, begin, end, data, offsets, runs: Runs) -> pa.RecordBatch:
-        lists = {c: listed(batch[c], offsets, begin, end) for c in ("single", "firsts", "contested", "windows")}
+        lists = {c: listed(batch, c, offsets, begin, end) for c in ("single", "firsts", "contested", "windows")}
         settled = lists["single"][runs.start] | lists["firsts"][runs.start]
         known = batch["doc_id"].slice(begin, end - begin).is_valid().to_numpy(zero_copy_only=False)[runs.text]
         at, run = windows_of(runs, np.flatnonzero(~settled & known))
@@ -194,20 +228,20 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, with_bytes: bool =
     place = f"doc_id {kind}, start int"
 
     def starts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list("start").alias(name))
+        return rows.groupBy("doc_id").agg(*position_lists(name))
 
     def firsts(rows: DataFrame) -> DataFrame:
         return rows.filter("doc_id is not null and bucket is not null").groupBy("bucket", "name").agg(F.min_by("start", "doc_id").alias("start"), F.min("doc_id").alias("doc_id"))
 
     buckets = texts.mapInArrow(each_slice(window, all_runs), f"bucket long, {place}").filter("doc_id is not null").groupBy("bucket")
+    texts = texts.mapInArrow(packed_texts, f"doc_id {kind}, size long, packed binary")
     single = buckets.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")).filter("n = 1")
     texts = texts.join(starts(single, "single"), "doc_id", "left")
     runs = firsts(texts.mapInArrow(each_slice(window, unsettled_runs(window)), f"bucket long, name long, {place}"))
     # The count reads the same columns in the same order (and no bucket is NULL), so that Spark compares runs once for both uses.
     shared = runs.groupBy("bucket").agg((F.count_if((F.col("start") >= 0) & F.col("doc_id").isNotNull()) > 1).alias("shared"))
-    runs = runs.join(shared, "bucket").groupBy("doc_id").agg(
-        *[F.collect_list(F.when(F.col("shared") == c, F.col("start"))).alias(n) for c, n in ((False, "firsts"), (True, "contested"))])
+    runs = runs.join(shared, "bucket").groupBy("doc_id").agg(*position_lists("firsts", ~F.col("shared")), *position_lists("contested", F.col("shared")))
     texts = texts.join(runs, "doc_id", "left")
-    windows = firsts(texts.mapInArrow(each_slice(window, contested_windows(window)), f"bucket long, name long, {place}"))
+    windows = firsts(texts.mapInArrow(each_slice(window, contested_windows(window)), f"bucket short, name long, {place}"))
     schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_bytes
     return texts.join(starts(windows, "windows"), "doc_id", "left").mapInArrow(each_slice(window, cut_repeats(window, with_bytes)), schema)

@@ -3,9 +3,10 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
-from tabforge.llm.repeated_bytes import remove_repeated_bytes
+from tabforge.llm.repeated_bytes import packed_texts, remove_repeated_bytes, unpacked_slices
 
 
 def brute_force(rows, window):
@@ -53,3 +54,18 @@ def test_odd_rows(spark):
     assert remove_repeated_bytes(long, with_bytes=False).first()["n_removed"] == 0
     with pytest.raises(ValueError):
         remove_repeated_bytes(docs, 9)
+
+
+def test_texts_travel_compressed_and_far_positions_count(spark):
+    # Made-up texts of a few words; the last one is longer than a slice.
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["reed", "Öl", "stone", "harbour", "of"], k=n)) for n in (300, 0, 900, 400_000)] + [None]
+    (batch,) = packed_texts([pa.RecordBatch.from_pydict({"doc_id": pa.array(range(4)), "text": pa.array(texts[:3] + [None])})])
+    assert batch.nbytes < sum(len(t) for t in texts[:3]) / 2
+    whole = pa.Table.from_batches(packed_texts([pa.RecordBatch.from_pydict({"doc_id": pa.array(range(5)), "text": pa.array(texts)})])).combine_chunks().to_batches()[0]
+    found = [bytes(data[a:b]) for _, _, data, at in unpacked_slices(whole) for a, b in zip(at[:-1], at[1:])]
+    assert found == [(t or "").encode() for t in texts]
+    # Passages that repeat before and after the positions that fit two bytes.
+    digits = "".join(map(str, range(20_000)))
+    rows = [(1, digits), (2, digits[:500] + "x" * 40_000 + digits[60_000:60_500]), (3, "y" + digits[70_000:70_300])]
+    assert result(spark, rows, 100) == brute_force(rows, 100)
