@@ -59,6 +59,20 @@ def test_joint_fits_equal_each_fit_alone_in_one_task_or_many(table):
     assert len(joint[0].forest.trees) in (12, joint[0].forest.best + 3)
 
 
+def test_sums_of_tasks_are_added_up_in_the_driver_or_by_a_shuffle(spark, table, monkeypatch):
+    import tabforge.operators.boosting as B
+
+    fit, models, stages = Fit(0.3, 4, TRAIN, STOP, TEST, trees=2), [], []
+    for limit in (B.DRIVER_SUMS, 0):
+        monkeypatch.setattr(B, "DRIVER_SUMS", limit)
+        spark.sparkContext.setJobGroup(f"sums-{limit}", "")
+        models.append(fit_models(table, [fit], one_task_rows=0)[0])
+        tracker = spark.sparkContext.statusTracker()
+        stages.append([len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(f"sums-{limit}")])
+    spark.sparkContext.setJobGroup("", "")
+    assert same(*models) and len(stages[0]) == len(stages[1]) and sum(stages[0]) < sum(stages[1])
+
+
 def test_rows_are_found_without_walking_and_summed_once_for_two_siblings():
     # Made-up bins: two numbers and a column of four codes, and labels that depend on all of them.
     draw = np.random.default_rng(3)
