@@ -73,6 +73,26 @@ def test_sums_of_tasks_are_added_up_in_the_driver_or_by_a_shuffle(spark, table,
     assert same(*models) and len(stages[0]) == len(stages[1]) and sum(stages[0]) < sum(stages[1])
 
 
+def test_groups_of_fits_grow_side_by_side_over_few_groups_of_rows(data, table, tmp_path, monkeypatch):
+    import tabforge.operators.boosting as B
+
+    assert B.spread(857_500, 27, 12) == (2, 6) and B.spread(857_500, 1, 12) == (12, 1) and B.spread(5_145_000, 27, 12) == (12, 1)
+    fits = [Fit(0.3, leaves, TRAIN, STOP, TEST, trees=3) for leaves in (4, 6, 8)]
+    spread, path = binned_table(data.repartition(11), table.layout), f"{tmp_path}/trees.json"
+    models = fit_models(spread, fits, progress=path, one_task_rows=0)
+    assert all(map(same, models, fit_models(table, fits)))
+    monkeypatch.setattr(B, "SparkRows", None)  # all trees are stored, so nothing grows again
+    assert all(map(same, models, fit_models(spread, fits, progress=path, one_task_rows=0)))
+
+
+def test_a_round_takes_one_job_per_level_and_moves_few_bytes_a_row(spark, table):
+    spark.sparkContext.setJobGroup("levels", "")
+    fit_models(table, [Fit(0.3, 2, TRAIN, depth=1, trees=4)], one_task_rows=0)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("levels")) == 5  # one for the first scores
+    spark.sparkContext.setJobGroup("", "")
+    assert sum(len(r["block"]) for r in table.blocks.collect()) < 1200 * 8
+
+
 def test_rows_are_found_without_walking_and_summed_once_for_two_siblings():
     # Made-up bins: two numbers and a column of four codes, and labels that depend on all of them.
     draw = np.random.default_rng(3)
